@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # JSON value exactly when "[<line>,<sentinel>]" parses to a two-element array
 # whose second element is the sentinel.
 _SENTINEL = "\u0001navstream-end\u0001"
+_SENTINEL_JSON = '"\\u0001navstream-end\\u0001"'
 
 # Variant type names that denote a JSON integer literal.
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -27,7 +28,7 @@ def parse_single_json(text: Column) -> Column:
     Trailing text after the value, malformed input and an empty string all
     give null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _SENTINEL + '"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
     whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
