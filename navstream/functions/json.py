@@ -54,6 +54,19 @@ def is_object(value: Column) -> Column:
     return F.startswith(variant_type(value), F.lit("OBJECT"))
 
 
+def looks_like_object(text: Column) -> Column:
+    """True when JSON text starts (after JSON white space) with an opening brace.
+
+    For text that parses as one JSON value this tells objects apart without
+    building the value's schema.
+    """
+    return text.rlike("^[ \\t\\r\\n]*[{]")
+
+
+def looks_like_string(text: Column) -> Column:
+    return text.rlike('^[ \\t\\r\\n]*"')
+
+
 def string_field(value: Column, key: str) -> Column:
     """The key's value when it is a JSON string, else null."""
     f = field(value, key)
