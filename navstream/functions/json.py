@@ -90,13 +90,13 @@ def scalar_text_field(value: Column, key: str, *, booleans: bool = False) -> Col
     """
     f = field(value, key)
     t = variant_type(f)
-    ok = (t == "STRING") | _is_number_type(t)
+    ok = (t == "STRING") | is_number_type(t)
     if booleans:
         ok = ok | (t == "BOOLEAN")
     return F.when(ok, F.try_variant_get(f, "$", "string"))
 
 
-def _is_number_type(t: Column) -> Column:
+def is_number_type(t: Column) -> Column:
     cond = F.lit(False)
     for prefix in _NUMBER_PREFIXES:
         cond = cond | F.startswith(t, F.lit(prefix))
