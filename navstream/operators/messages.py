@@ -43,11 +43,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ).withColumn("malformed", F.col("value").isNull())
 
 
-def unwrap_payloads(messages: DataFrame) -> DataFrame:
-    """Messages whose payload is a JSON object, unwrapping payloads that were encoded twice.
+def unwrap_records(messages: DataFrame) -> DataFrame:
+    """Messages whose payload is a JSON object, with the envelope and the object as ``record``.
 
     A value that is an object is kept.  A value that is a JSON string is
-    parsed once more and kept when that gives exactly one object.
+    parsed once more and kept when that gives exactly one object.  Objects
+    are recognised from the text, so no value's schema is built.
     """
     text = value_text(F.col("value"))
     v = J.parse_single_json(text)
@@ -57,10 +58,15 @@ def unwrap_payloads(messages: DataFrame) -> DataFrame:
         inner.isNotNull() & J.looks_like_object(inner_text), inner
     )
     return messages.select(
-        "partition", "offset", "timestamp", message_key(F.col("key")).alias("key"), record.alias("record")
+        "topic", "partition", "offset", "timestamp", message_key(F.col("key")).alias("key"), record.alias("record")
     ).filter(F.col("record").isNotNull())
 
 
+def unwrap_payloads(messages: DataFrame) -> DataFrame:
+    """Kept messages (see :func:`unwrap_records`) as ``partition, offset, timestamp, key, record``."""
+    return unwrap_records(messages).drop("topic")
+
+
 def _lenient_text(value: Column, key: str) -> Column:
     f = J.field(value, key)
     return F.when(f.isNotNull() & ~F.is_variant_null(f), F.try_variant_get(f, "$", "string"))

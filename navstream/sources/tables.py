@@ -28,3 +28,11 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored under ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A path pattern that matches the table whether it is stored as one file or as a folder.
+
+    File-stream sources need a folder or a pattern, never a single file.
+    """
+    return os.path.join(folder, f"{name}.parquet*")

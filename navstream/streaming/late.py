@@ -1,0 +1,85 @@
+"""Which events the session stream drops for arriving behind its watermark.
+
+Spark only reports how many rows a stateful operator dropped.  This stream
+applies the same rule itself, batch by batch: the watermark of batch N is
+the largest event time seen in batches before N minus the allowed delay,
+and a row is dropped when its own session window (event time plus gap)
+ends at or before that watermark.  Late rows are written to a table, one
+partition per batch, next to a one-row-per-batch table of the running
+maximum event time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from navstream.functions.time import MICROS_PER_MINUTE, micros
+from navstream.operators.messages import clean_events
+from navstream.sources.topic import Start, stream_topic
+
+LATE_SCHEMA = (
+    "`partition` INT, `offset` BIGINT, project STRING, event_ts TIMESTAMP, watermark TIMESTAMP, batch_id BIGINT"
+)
+MARK_SCHEMA = "batch_id BIGINT, max_event_ts TIMESTAMP"
+
+
+def marks_table(late_table: str) -> str:
+    return late_table.rstrip("/") + "_marks"
+
+
+def stream_late_data(
+    spark: SparkSession,
+    late_table: str,
+    checkpoint: str,
+    topic_path: str | None = None,
+    kafka: Mapping[str, str] | None = None,
+    start: Start = "earliest",
+    gap_minutes: int = 10,
+    watermark_minutes: int = 15,
+    max_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> None:
+    """Record every cleaned event the session stream would drop as too late."""
+    events = clean_events(stream_topic(spark, topic_path, kafka, start, max_per_trigger))
+    marks = marks_table(late_table)
+    delay = watermark_minutes * MICROS_PER_MINUTE
+    gap = gap_minutes * MICROS_PER_MINUTE
+
+    def previous_max(batch_id: int):
+        try:
+            earlier = spark.read.schema(MARK_SCHEMA).parquet(marks).filter(F.col("batch_id") < batch_id)
+        except Exception:
+            return None
+        return earlier.agg(F.max("max_event_ts")).first()[0]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = previous_max(batch_id)
+        batch = batch.persist()
+        try:
+            if seen is not None:
+                mark = F.timestamp_micros(micros(F.lit(seen).cast("timestamp")) - F.lit(delay))
+                late = batch.filter(micros(F.col("event_ts")) + F.lit(gap) <= micros(mark)).select(
+                    "partition", "offset", "project", "event_ts", mark.alias("watermark"), F.lit(batch_id).alias("batch_id")
+                )
+                late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late_table)
+            top = batch.agg(F.max("event_ts").alias("m")).first()[0]
+            newest = max(x for x in (seen, top) if x is not None) if (seen or top) else None
+            row = spark.createDataFrame([(batch_id, newest)], MARK_SCHEMA)
+            row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marks)
+        finally:
+            batch.unpersist()
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer.start().awaitTermination()
+
+
+def read_late(spark: SparkSession, late_table: str) -> DataFrame:
+    try:
+        return spark.read.schema(LATE_SCHEMA).parquet(late_table)
+    except AnalysisException:
+        return spark.createDataFrame([], LATE_SCHEMA)
