@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from navstream.operators import graph
 from navstream.operators import navigation as nav
 from navstream.sources.tables import read_table
 
@@ -62,3 +63,19 @@ def funnel_completions(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_pages_approx(spark: SparkSession, folder: str) -> DataFrame:
     return nav.distinct_pages_approx(_edges(spark, folder))
+
+
+def top_two_hop_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.top_two_hop_paths(_edges(spark, folder))
+
+
+def entry_reach_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.entry_reach_depth(_edges(spark, folder))
+
+
+def navigation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.navigation_pagerank(_edges(spark, folder))
+
+
+def build_edges_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.build_edges_from_events(read_table(spark, folder, "events"))
