@@ -7,7 +7,7 @@ null, while a JSON null reads as a variant null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A sentinel appended after the candidate text.  ``try_parse_json`` stops at
@@ -22,19 +22,34 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
-def parse_single_json(text: Column) -> Column:
-    """Parse text that holds exactly one JSON value; anything else gives SQL null.
+def wrapped_json(text: Column) -> Column:
+    """Parse ``[<text>,<sentinel>]``; see :func:`single_value`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
+
+
+def single_value(wrapped: Column) -> Column:
+    """The value of text that holds exactly one JSON value, from its :func:`wrapped_json` parse.
 
     Trailing text after the value, malformed input and an empty string all
-    give null.
+    give SQL null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
     whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_single_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the JSON value held by column ``text``, parsed once per row (null when it is not one value)."""
+    staged = df.withColumn("_wrapped", wrapped_json(F.col(text)))
+    return staged.withColumn(out, single_value(F.col("_wrapped"))).drop("_wrapped")
+
+
+def parse_single_json(text: Column) -> Column:
+    """Column form of :func:`with_single_json` for one-off use where the text is used once."""
+    return single_value(wrapped_json(text))
+
+
 def field(value: Column, key: str) -> Column:
     """The variant at ``$.key``; SQL null when the key is absent or value is no object."""
     return F.try_variant_get(value, _path(key), "variant")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from navstream.functions import json as J
 from navstream.functions.ranking import top_k
+from navstream.functions.rows import settle
 from navstream.functions.time import MICROS_PER_HOUR, micros
 
 # Offsets per block when a per-partition scan is split into parallel pieces.
@@ -30,17 +31,25 @@ def value_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def _with_text_and_value(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the value as text (``_text``) and its JSON value (``_value``), parsed once."""
+    texts = messages.select(*keep, value_text(F.col("value")).alias("_text"))
+    return J.with_single_json(texts, "_text", "_value")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with its key as text and its value parsed as JSON (null when malformed)."""
-    value = J.parse_single_json(value_text(F.col("value")))
-    return messages.select(
+    keep = ["topic", "partition", "offset", "timestamp", "key"]
+    parsed = _with_text_and_value(messages, keep)
+    return parsed.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         message_key(F.col("key")).alias("key"),
-        value.alias("value"),
-    ).withColumn("malformed", F.col("value").isNull())
+        F.col("_value").alias("value"),
+        F.col("_value").isNull().alias("malformed"),
+    )
 
 
 def unwrap_records(messages: DataFrame) -> DataFrame:
@@ -50,15 +59,16 @@ def unwrap_records(messages: DataFrame) -> DataFrame:
     parsed once more and kept when that gives exactly one object.  Objects
     are recognised from the text, so no value's schema is built.
     """
-    text = value_text(F.col("value"))
-    v = J.parse_single_json(text)
-    inner_text = F.when(J.looks_like_string(text), F.try_variant_get(v, "$", "string"))
-    inner = J.parse_single_json(inner_text)
-    record = F.when(v.isNotNull() & J.looks_like_object(text), v).when(
-        inner.isNotNull() & J.looks_like_object(inner_text), inner
+    keep = ["topic", "partition", "offset", "timestamp", "key"]
+    outer = _with_text_and_value(messages, keep)
+    inner_text = F.when(J.looks_like_string(F.col("_text")), F.try_variant_get("_value", "$", "string"))
+    staged = J.with_single_json(outer.withColumn("_inner_text", inner_text), "_inner_text", "_inner")
+    record = F.when(F.col("_value").isNotNull() & J.looks_like_object(F.col("_text")), F.col("_value")).when(
+        F.col("_inner").isNotNull() & J.looks_like_object(F.col("_inner_text")), F.col("_inner")
     )
-    return messages.select(
-        "topic", "partition", "offset", "timestamp", message_key(F.col("key")).alias("key"), record.alias("record")
+    settled = settle(staged, keep, [record.alias("record")])
+    return settled.select(
+        "topic", "partition", "offset", "timestamp", message_key(F.col("key")).alias("key"), "record"
     ).filter(F.col("record").isNotNull())
 
 
@@ -78,24 +88,20 @@ def clean_events(messages: DataFrame) -> DataFrame:
     The value must itself be a JSON object (no unwrapping).  ``project`` and
     ``page`` are the fields as text; ``views`` and ``bytes`` are JSON
     integers within BIGINT, else 0.  Rows with a null project are dropped;
-    the message time is the event time.
+    the message time is the event time.  Each value is parsed once.
     """
-    text = value_text(F.col("value"))
-    v = J.parse_single_json(text)
-    obj = J.looks_like_object(text) & v.isNotNull()
-    parsed = messages.select("partition", "offset", "timestamp", F.when(obj, v).alias("_v")).filter(
-        F.col("_v").isNotNull()
-    )
-    value = F.col("_v")
-    return parsed.select(
-        "partition",
-        "offset",
-        _lenient_text(value, "project").alias("project"),
-        _lenient_text(value, "page").alias("page"),
-        F.coalesce(J.integer_field(value, "views"), F.lit(0).cast("bigint")).alias("views"),
-        F.coalesce(J.integer_field(value, "bytes"), F.lit(0).cast("bigint")).alias("bytes"),
+    parsed = _with_text_and_value(messages, ["partition", "offset", "timestamp"])
+    value = F.when(J.looks_like_object(F.col("_text")), F.col("_value"))
+    staged = parsed.select("partition", "offset", "timestamp", value.alias("_object"))
+    obj = F.col("_object")
+    fields = [
+        _lenient_text(obj, "project").alias("project"),
+        _lenient_text(obj, "page").alias("page"),
+        F.coalesce(J.integer_field(obj, "views"), F.lit(0).cast("bigint")).alias("views"),
+        F.coalesce(J.integer_field(obj, "bytes"), F.lit(0).cast("bigint")).alias("bytes"),
         F.col("timestamp").alias("event_ts"),
-    ).filter(F.col("project").isNotNull())
+    ]
+    return settle(staged, ["partition", "offset"], fields).filter(F.col("project").isNotNull())
 
 
 def message_counts(messages: DataFrame) -> DataFrame:
@@ -255,14 +261,13 @@ def hourly_views_trend_fit(events: DataFrame) -> DataFrame:
 
 def export_rows(messages: DataFrame) -> DataFrame:
     """Decoded messages shaped for a JSON-lines export: epoch-millisecond time, text key, nested value."""
-    decoded = decode_messages(messages)
-    return decoded.filter(~F.col("malformed")).select(
-        "partition",
-        "offset",
+    parsed = _with_text_and_value(messages, ["partition", "offset", "timestamp", "key"])
+    fields = [
         F.floor(micros(F.col("timestamp")) / F.lit(1000)).cast("bigint").alias("timestamp"),
-        "key",
-        "value",
-    )
+        message_key(F.col("key")).alias("key"),
+        F.col("_value").alias("value"),
+    ]
+    return settle(parsed, ["partition", "offset"], fields).filter(F.col("value").isNotNull())
 
 
 # DuckDB reference queries over the topic table, used by the test suite.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from navstream.functions import json as J
 from navstream.functions.ranking import top_k_per_group
+from navstream.functions.rows import settle
 from navstream.functions.text import ascii_bigint, split_ws, strip_ws
 
 # Reject reasons.
@@ -63,8 +64,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.select("source_file", "line_pos", "line_number", "text")
 
 
-def _text_record(text: Column) -> dict[str, Column]:
-    tokens = split_ws(text)
+def _text_record(tokens: Column) -> dict[str, Column]:
     count = F.size(tokens)
     views = ascii_bigint(F.try_element_at(tokens, F.lit(-2)))
     nbytes = ascii_bigint(F.try_element_at(tokens, F.lit(-1)))
@@ -85,15 +85,17 @@ def parse_lines(numbered: DataFrame) -> DataFrame:
     A line that is exactly one JSON value is a JSON record: objects are
     accepted, anything else is rejected ``not_object``.  Other lines follow the
     text rule: at least four white-space separated tokens, the last two
-    optionally signed ASCII integers within BIGINT.
+    optionally signed ASCII integers within BIGINT.  Each line is split and
+    parsed once.
     """
     text = F.col("text")
-    value = J.parse_single_json(text)
-    base = numbered.select("source_file", "line_number", "text", value.alias("_value"))
-    is_json = F.col("_value").isNotNull()
-    is_obj = is_json & F.startswith(text, F.lit("{"))
+    staged = J.with_single_json(
+        numbered.select("source_file", "line_number", "text", split_ws(text).alias("_tokens")), "text", "_value"
+    )
     v = F.col("_value")
-    t = _text_record(text)
+    is_json = v.isNotNull()
+    is_obj = is_json & F.startswith(text, F.lit("{"))
+    t = _text_record(F.col("_tokens"))
     accepted_text = ~is_json & t["reason"].isNull()
 
     def pick(json_expr: Column, text_expr: Column) -> Column:
@@ -104,10 +106,7 @@ def parse_lines(numbered: DataFrame) -> DataFrame:
             t["project"].alias("project"), t["page"].alias("page"), t["views"].alias("views"), t["bytes"].alias("bytes")
         )
     )
-    out = base.select(
-        "source_file",
-        "line_number",
-        "text",
+    fields = [
         is_json.alias("is_json"),
         pick(J.string_field(v, "project"), t["project"]).alias("project"),
         pick(J.string_field(v, "page"), t["page"]).alias("page"),
@@ -116,8 +115,8 @@ def parse_lines(numbered: DataFrame) -> DataFrame:
         F.when(is_json & ~is_obj, F.lit(NOT_OBJECT)).when(~is_json, t["reason"]).alias("reject_reason"),
         pick(v, text_raw).alias("raw"),
         *[pick(J.has_key(v, f), F.lit(True)).alias(f"has_{f}") for f in FIELDS],
-    )
-    return out
+    ]
+    return settle(staged, ["source_file", "line_number", "text"], fields)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
