@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navstream.functions.rows import settle
+
 # A sentinel appended after the candidate text.  ``try_parse_json`` stops at
 # the end of the first JSON value and ignores what follows, so a line is one
 # JSON value exactly when "[<line>,<sentinel>]" parses to a two-element array
@@ -22,9 +24,18 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
+# Text that can hold one JSON value starts, after JSON white space, with one of these.
+_JSON_START = r'^[ \t\r\n]*([{\["\-0-9]|true|false|null)'
+
+
 def wrapped_json(text: Column) -> Column:
-    """Parse ``[<text>,<sentinel>]``; see :func:`single_value`."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
+    """Parse ``[<text>,<sentinel>]``; see :func:`single_value`.
+
+    Text that cannot start a JSON value is not parsed at all, which keeps
+    plain-text lines away from the parser's failure path.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
+    return F.when(text.rlike(_JSON_START), parsed)
 
 
 def single_value(wrapped: Column) -> Column:
@@ -40,8 +51,12 @@ def single_value(wrapped: Column) -> Column:
 
 
 def with_single_json(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``: the JSON value held by column ``text``, parsed once per row (null when it is not one value)."""
-    staged = df.withColumn("_wrapped", wrapped_json(F.col(text)))
+    """Add ``out``: the JSON value held by column ``text``, parsed once per row (null when it is not one value).
+
+    The parse is settled (see :mod:`navstream.functions.rows`), so filters on
+    anything derived from ``out`` never repeat it.
+    """
+    staged = settle(df, df.columns, [wrapped_json(F.col(text)).alias("_wrapped")])
     return staged.withColumn(out, single_value(F.col("_wrapped"))).drop("_wrapped")
 
 

@@ -18,5 +18,10 @@ from pyspark.sql import functions as F
 
 
 def settle(df: DataFrame, keep: Sequence[str], fields: Sequence[Column]) -> DataFrame:
-    """``keep`` columns plus ``fields`` (aliased Columns), each evaluated once per row."""
-    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+    """``keep`` columns plus ``fields`` (aliased Columns), each evaluated once per row.
+
+    The fields are computed in an ordinary (code-generated) projection; the
+    generator only unpacks the finished struct.
+    """
+    packed = df.select(*keep, F.struct(*fields).alias("_settled"))
+    return packed.select(*keep, F.inline(F.array(F.col("_settled"))))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from navstream.functions import json as J
 from navstream.functions.ranking import top_k
-from navstream.functions.rows import settle
 from navstream.functions.time import MICROS_PER_HOUR, micros
 
 # Offsets per block when a per-partition scan is split into parallel pieces.
@@ -66,9 +65,8 @@ def unwrap_records(messages: DataFrame) -> DataFrame:
     record = F.when(F.col("_value").isNotNull() & J.looks_like_object(F.col("_text")), F.col("_value")).when(
         F.col("_inner").isNotNull() & J.looks_like_object(F.col("_inner_text")), F.col("_inner")
     )
-    settled = settle(staged, keep, [record.alias("record")])
-    return settled.select(
-        "topic", "partition", "offset", "timestamp", message_key(F.col("key")).alias("key"), "record"
+    return staged.select(
+        "topic", "partition", "offset", "timestamp", message_key(F.col("key")).alias("key"), record.alias("record")
     ).filter(F.col("record").isNotNull())
 
 
@@ -101,7 +99,7 @@ def clean_events(messages: DataFrame) -> DataFrame:
         F.coalesce(J.integer_field(obj, "bytes"), F.lit(0).cast("bigint")).alias("bytes"),
         F.col("timestamp").alias("event_ts"),
     ]
-    return settle(staged, ["partition", "offset"], fields).filter(F.col("project").isNotNull())
+    return staged.select("partition", "offset", *fields).filter(F.col("project").isNotNull())
 
 
 def message_counts(messages: DataFrame) -> DataFrame:
@@ -267,7 +265,7 @@ def export_rows(messages: DataFrame) -> DataFrame:
         message_key(F.col("key")).alias("key"),
         F.col("_value").alias("value"),
     ]
-    return settle(parsed, ["partition", "offset"], fields).filter(F.col("value").isNotNull())
+    return parsed.select("partition", "offset", *fields).filter(F.col("value").isNotNull())
 
 
 # DuckDB reference queries over the topic table, used by the test suite.

@@ -89,9 +89,9 @@ def parse_lines(numbered: DataFrame) -> DataFrame:
     parsed once.
     """
     text = F.col("text")
-    staged = J.with_single_json(
-        numbered.select("source_file", "line_number", "text", split_ws(text).alias("_tokens")), "text", "_value"
-    )
+    keep = ["source_file", "line_number", "text"]
+    settled = settle(numbered, keep, [split_ws(text).alias("_tokens"), J.wrapped_json(text).alias("_wrapped")])
+    staged = settled.withColumn("_value", J.single_value(F.col("_wrapped")))
     v = F.col("_value")
     is_json = v.isNotNull()
     is_obj = is_json & F.startswith(text, F.lit("{"))
@@ -116,7 +116,7 @@ def parse_lines(numbered: DataFrame) -> DataFrame:
         pick(v, text_raw).alias("raw"),
         *[pick(J.has_key(v, f), F.lit(True)).alias(f"has_{f}") for f in FIELDS],
     ]
-    return settle(staged, ["source_file", "line_number", "text"], fields)
+    return staged.select(*keep, *fields)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
