@@ -56,8 +56,9 @@ def with_single_json(df: DataFrame, text: str, out: str) -> DataFrame:
     The parse is settled (see :mod:`navstream.functions.rows`), so filters on
     anything derived from ``out`` never repeat it.
     """
-    staged = settle(df, df.columns, [wrapped_json(F.col(text)).alias("_wrapped")])
-    return staged.withColumn(out, single_value(F.col("_wrapped"))).drop("_wrapped")
+    keep = df.columns
+    staged = settle(df, keep, [wrapped_json(F.col(text)).alias("_wrapped")])
+    return settle(staged, keep, [single_value(F.col("_wrapped")).alias(out)])
 
 
 def parse_single_json(text: Column) -> Column:
@@ -133,6 +134,11 @@ def is_number_type(t: Column) -> Column:
     return cond
 
 
+def text_field(value: Column, key: str) -> Column:
+    """The key's value as text: strings unquoted, other values as their JSON text; absent or null gives null."""
+    return F.try_variant_get(value, _path(key), "string")
+
+
 def has_key(value: Column, key: str) -> Column:
     """True when the object has the key, whatever its value (JSON null included)."""
     return field(value, key).isNotNull()

@@ -75,11 +75,6 @@ def unwrap_payloads(messages: DataFrame) -> DataFrame:
     return unwrap_records(messages).drop("topic")
 
 
-def _lenient_text(value: Column, key: str) -> Column:
-    f = J.field(value, key)
-    return F.when(f.isNotNull() & ~F.is_variant_null(f), F.try_variant_get(f, "$", "string"))
-
-
 def clean_events(messages: DataFrame) -> DataFrame:
     """Typed pageview events as the session job reads them.
 
@@ -93,8 +88,8 @@ def clean_events(messages: DataFrame) -> DataFrame:
     staged = parsed.select("partition", "offset", "timestamp", value.alias("_object"))
     obj = F.col("_object")
     fields = [
-        _lenient_text(obj, "project").alias("project"),
-        _lenient_text(obj, "page").alias("page"),
+        J.text_field(obj, "project").alias("project"),
+        J.text_field(obj, "page").alias("page"),
         F.coalesce(J.integer_field(obj, "views"), F.lit(0).cast("bigint")).alias("views"),
         F.coalesce(J.integer_field(obj, "bytes"), F.lit(0).cast("bigint")).alias("bytes"),
         F.col("timestamp").alias("event_ts"),

@@ -91,7 +91,7 @@ def parse_lines(numbered: DataFrame) -> DataFrame:
     text = F.col("text")
     keep = ["source_file", "line_number", "text"]
     settled = settle(numbered, keep, [split_ws(text).alias("_tokens"), J.wrapped_json(text).alias("_wrapped")])
-    staged = settled.withColumn("_value", J.single_value(F.col("_wrapped")))
+    staged = settle(settled, [*keep, "_tokens"], [J.single_value(F.col("_wrapped")).alias("_value")])
     v = F.col("_value")
     is_json = v.isNotNull()
     is_obj = is_json & F.startswith(text, F.lit("{"))
