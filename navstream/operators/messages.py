@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from navstream.functions import json as J
 from navstream.functions.ranking import top_k
+from navstream.functions.rows import spread
 from navstream.functions.time import MICROS_PER_HOUR, micros
 
 # Offsets per block when a per-partition scan is split into parallel pieces.
@@ -32,7 +33,7 @@ def value_text(value: Column) -> Column:
 
 def _with_text_and_value(messages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, the value as text (``_text``) and its JSON value (``_value``), parsed once."""
-    texts = messages.select(*keep, value_text(F.col("value")).alias("_text"))
+    texts = spread(messages).select(*keep, value_text(F.col("value")).alias("_text"))
     return J.with_single_json(texts, "_text", "_value")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from navstream.functions import json as J
 from navstream.functions.ranking import top_k_per_group
-from navstream.functions.rows import settle
+from navstream.functions.rows import settle, spread
 from navstream.functions.text import ascii_bigint, split_ws, strip_ws
 
 # Reject reasons.
@@ -90,7 +90,7 @@ def parse_lines(numbered: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     keep = ["source_file", "line_number", "text"]
-    settled = settle(numbered, keep, [split_ws(text).alias("_tokens"), J.wrapped_json(text).alias("_wrapped")])
+    settled = settle(spread(numbered), keep, [split_ws(text).alias("_tokens"), J.wrapped_json(text).alias("_wrapped")])
     staged = settle(settled, [*keep, "_tokens"], [J.single_value(F.col("_wrapped")).alias("_value")])
     v = F.col("_value")
     is_json = v.isNotNull()
