@@ -199,13 +199,14 @@ def late_messages(messages: DataFrame, allowed_minutes: int = 15) -> DataFrame:
 def frequent_pages(events: DataFrame, support: float = 0.001) -> DataFrame:
     """Pages that make up at least ``support`` of events with a page, with their counts.
 
-    Counts are exact: the per-page count is a partial (map-side) aggregate,
-    so one shuffle carries at most one row per page per task, and the
-    threshold uses the event total as a scalar subquery.
+    One pass over the events: per-page counts come from a partial
+    (map-side) aggregate, so the shuffle carries at most one row per page
+    per task, and the total is summed from those same counts (the shuffle
+    is reused, not recomputed).  Counts are exact, well inside any error
+    bound a one-pass sketch would allow.
     """
-    paged = events.filter(F.col("page").isNotNull())
-    total = paged.agg(F.count(F.lit(1))).scalar()
-    counts = paged.groupBy("page").agg(F.count(F.lit(1)).alias("events_estimate"))
+    counts = events.filter(F.col("page").isNotNull()).groupBy("page").agg(F.count(F.lit(1)).alias("events_estimate"))
+    total = counts.agg(F.sum("events_estimate")).scalar()
     return counts.filter(F.col("events_estimate") >= F.lit(support) * total)
 
 

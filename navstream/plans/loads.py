@@ -146,3 +146,16 @@ def read_export(spark: SparkSession, out_path: str) -> DataFrame:
 def scan_messages(spark: SparkSession, topic_path: str, start: Start = "earliest") -> DataFrame:
     """Bounded read of the topic from the chosen starting offsets to the end seen at the start."""
     return read_topic(spark, path=topic_path, start=start)
+
+
+# DuckDB reference query for the navigation report, built from the four rankings' queries.
+NAVIGATION_REPORT_SQL = f"""
+SELECT 'entry' AS report, rank, CAST(NULL AS VARCHAR) AS prev, curr, CAST(NULL AS VARCHAR) AS type, n
+FROM ({nav.TOP_ENTRIES_SQL})
+UNION ALL
+SELECT 'transition', rank, prev, curr, type, n FROM ({nav.TOP_TRANSITIONS_SQL})
+UNION ALL
+SELECT 'exit', rank, prev, 'other-other', CAST(NULL AS VARCHAR), n FROM ({nav.TOP_DROPOFFS_SQL})
+UNION ALL
+SELECT 'funnel', step, from_page, to_page, CAST(NULL AS VARCHAR), transitions FROM ({nav.DEFAULT_FUNNEL_SQL})
+"""

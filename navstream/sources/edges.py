@@ -64,3 +64,7 @@ def load_edges(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     if not _complete(spark, folder):
         scan_edges(spark, source).write.mode("overwrite").parquet(folder)
     return spark.read.schema(EDGE_SCHEMA).parquet(folder)
+
+
+# DuckDB reference query: loading an edge file gives back exactly the edge rows.
+LOAD_EDGES_SQL = "SELECT prev, curr, type, n FROM nav_edges"

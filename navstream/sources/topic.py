@@ -98,3 +98,7 @@ def write_topic(messages: DataFrame, path: str | None = None, kafka: Mapping[str
         ).options(**kafka).option("kafka.acks", "all").save()
         return
     messages.write.mode("append").parquet(path)
+
+
+# DuckDB reference query: a read from the earliest offsets returns every message unchanged.
+SCAN_MESSAGES_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp" FROM topic_messages'
