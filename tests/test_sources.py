@@ -126,8 +126,12 @@ def test_export_round_trip(spark, scratch):
     millis = int(t0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     assert got[0][:4] == (0, 0, millis, "A") and json.loads(got[0][4]) == {"project": "en", "extra": {"a": [1, 2]}}
     assert got[1][:4] == (0, 1, millis, None) and got[1][4] == "null"
-    with open(next(os.path.join(out, f) for f in os.listdir(out) if f.endswith(".json"))) as f:
-        assert any('"key":null' in line for line in f)
+    written = []
+    for name in sorted(os.listdir(out)):
+        if name.endswith(".json"):
+            with open(os.path.join(out, name)) as f:
+                written.extend(f)
+    assert any('"key":null' in line for line in written)
 
 
 def test_stage_dump_files_rerun_appends(spark, scratch):
