@@ -51,6 +51,17 @@ def ensure_session_table(spark: SparkSession, path: str) -> None:
     ensure_table(spark, path, SESSION_SCHEMA)
 
 
+def ensure_tables(spark: SparkSession, raw_table: str, session_table: str) -> None:
+    """Create the raw table and the session table when they are absent."""
+    ensure_raw_table(spark, raw_table)
+    ensure_session_table(spark, session_table)
+
+
+def truncate_sessions(spark: SparkSession, session_table: str) -> None:
+    """Empty the session table before a rebuild (streams into it must then use a fresh checkpoint)."""
+    truncate_table(spark, session_table, SESSION_SCHEMA)
+
+
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw table; ``raw`` is a VARIANT, or JSON text in tables written by older loaders."""
     try:

@@ -130,11 +130,10 @@ def backfill_then_stream(
     checkpoint folder under ``checkpoint_root``, so messages consumed before
     the truncate are read again.  Returns the checkpoint folder used.
     """
-    W.ensure_raw_table(spark, raw_table)
-    W.ensure_session_table(spark, session_table)
+    W.ensure_tables(spark, raw_table, session_table)
     generation = _latest_generation(spark, checkpoint_root)
     if truncate:
-        W.truncate_table(spark, session_table, W.SESSION_SCHEMA)
+        W.truncate_sessions(spark, session_table)
         generation += 1
     checkpoint = f"{checkpoint_root.rstrip('/')}/gen-{generation:06d}"
     if seed:
