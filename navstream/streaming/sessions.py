@@ -91,7 +91,7 @@ def stream_sessions(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    query = _start_with_local_merge(spark, writer)
     query.awaitTermination()
     for progress in query.recentProgress:
         for op in progress.stateOperators:
@@ -100,6 +100,28 @@ def stream_sessions(
                 log.info("batch %s dropped %d late rows", progress.batchId, dropped)
 
 
+LOCAL_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+def _start_with_local_merge(spark: SparkSession, writer):
+    """Start the session query with sessions merged inside each task before the shuffle.
+
+    Without it every event of a busy project crosses the shuffle to the one
+    task that owns the project; with it each task sends that project's
+    already-merged sessions.  The caller's setting is restored once the
+    query has started.
+    """
+    before = spark.conf.get(LOCAL_MERGE, None)
+    spark.conf.set(LOCAL_MERGE, "true")
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(LOCAL_MERGE)
+        else:
+            spark.conf.set(LOCAL_MERGE, before)
+
+
 def replace_seed_rows(spark: SparkSession, session_table: str, raw_table: DataFrame, gap_minutes: int = 10) -> None:
     """Replace the seed backfill in the session table with a fresh one from the raw table.
 
