@@ -61,11 +61,6 @@ def with_single_json(df: DataFrame, text: str, out: str) -> DataFrame:
     return settle(staged, keep, [single_value(F.col("_wrapped")).alias(out)])
 
 
-def parse_single_json(text: Column) -> Column:
-    """Column form of :func:`with_single_json` for one-off use where the text is used once."""
-    return single_value(wrapped_json(text))
-
-
 def field(value: Column, key: str) -> Column:
     """The variant at ``$.key``; SQL null when the key is absent or value is no object."""
     return F.try_variant_get(value, _path(key), "variant")
@@ -81,10 +76,6 @@ def variant_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_object(value: Column) -> Column:
-    return F.startswith(variant_type(value), F.lit("OBJECT"))
-
-
 def looks_like_object(text: Column) -> Column:
     """True when JSON text starts (after JSON white space) with an opening brace.
 

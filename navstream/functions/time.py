@@ -29,10 +29,6 @@ def utc_hour(ts: Column) -> Column:
     return floor_to(ts, MICROS_PER_HOUR)
 
 
-def utc_minute(ts: Column) -> Column:
-    return floor_to(ts, MICROS_PER_MINUTE)
-
-
 def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 

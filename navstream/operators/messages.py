@@ -18,9 +18,6 @@ from navstream.functions.time import MICROS_PER_HOUR, micros
 # Offsets per block when a per-partition scan is split into parallel pieces.
 BLOCK_OFFSETS = 1 << 16
 
-EVENT_COLUMNS = ("partition", "offset", "project", "page", "views", "bytes", "event_ts")
-
-
 def message_key(key: Column) -> Column:
     """The key as UTF-8 text; null or empty keys give null; invalid bytes become U+FFFD."""
     return F.nullif(F.make_valid_utf8(key.cast("string")), F.lit(""))

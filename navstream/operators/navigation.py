@@ -192,6 +192,31 @@ def funnel_completions(edges: DataFrame, funnels: DataFrame) -> DataFrame:
     )
 
 
+def funnel_dropoffs(edges: DataFrame, funnels: DataFrame) -> DataFrame:
+    """Per saved funnel and step: moves on this hop, moves on the previous hop, the drop and the share kept.
+
+    ``dropped`` is the previous hop's moves minus this hop's (negative when a
+    hop gains moves, which aggregate counts allow); ``kept`` is this hop's
+    moves over the previous hop's, null for the first step or when the
+    previous hop has none.  Funnels are small, so the per-funnel window is
+    cheap; the edges are only touched through :func:`hop_counts`.
+    """
+    steps = funnel_steps(edges, funnels)
+    previous = F.lag("transitions").over(Window.partitionBy("funnel_id").orderBy("step"))
+    return steps.select(
+        "funnel_id",
+        "step",
+        "from_page",
+        "to_page",
+        "transitions",
+        previous.alias("previous"),
+    ).select(
+        "*",
+        (F.col("previous") - F.col("transitions")).alias("dropped"),
+        F.when(F.col("previous") > 0, F.col("transitions") / F.col("previous")).alias("kept"),
+    )
+
+
 def default_funnel(edges: DataFrame, steps: int = 3) -> DataFrame:
     """Hops between the top ``steps`` candidate pages in rank order."""
     top = candidate_pages(edges, steps)
@@ -326,6 +351,23 @@ SELECT f.funnel_id, CAST(coalesce(per.c, 0) AS BIGINT) AS completions
 FROM funnels f LEFT JOIN per ON per.funnel_id = f.funnel_id
 """
 
+FUNNEL_DROPOFFS_SQL = """
+WITH hops AS (
+  SELECT funnel_id, CAST(i AS INTEGER) AS step, steps[i] AS from_page, steps[i + 1] AS to_page
+  FROM (SELECT funnel_id, steps, unnest(range(1, len(steps))) AS i FROM funnels WHERE len(steps) >= 2)
+), sums AS (
+  SELECT prev, curr, sum(n) AS t FROM nav_edges GROUP BY prev, curr
+), counted AS (
+  SELECT h.funnel_id, h.step, h.from_page, h.to_page, CAST(coalesce(s.t, 0) AS BIGINT) AS transitions
+  FROM hops h LEFT JOIN sums s ON s.prev = h.from_page AND s.curr = h.to_page
+), lagged AS (
+  SELECT *, lag(transitions) OVER (PARTITION BY funnel_id ORDER BY step) AS previous FROM counted
+)
+SELECT funnel_id, step, from_page, to_page, transitions, previous, previous - transitions AS dropped,
+       CASE WHEN previous > 0 THEN transitions / previous END AS kept
+FROM lagged
+"""
+
 DEFAULT_FUNNEL_SQL = """
 WITH cand AS (
   SELECT curr, row_number() OVER (ORDER BY n DESC, curr) AS rank

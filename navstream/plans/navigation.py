@@ -61,6 +61,10 @@ def funnel_completions(spark: SparkSession, folder: str) -> DataFrame:
     return nav.funnel_completions(_edges(spark, folder), read_table(spark, folder, "funnels"))
 
 
+def funnel_dropoffs(spark: SparkSession, folder: str) -> DataFrame:
+    return nav.funnel_dropoffs(_edges(spark, folder), read_table(spark, folder, "funnels"))
+
+
 def distinct_pages_approx(spark: SparkSession, folder: str) -> DataFrame:
     return nav.distinct_pages_approx(_edges(spark, folder))
 

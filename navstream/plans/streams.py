@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from navstream.plans import loads
 from navstream.sources import warehouse as W
@@ -69,8 +68,3 @@ def backfill_then_stream(spark: SparkSession, folder: str) -> DataFrame:
         topic_path=table_glob(folder, "topic_messages"),
     )
     return W.read_session_table(spark, table).select(*W.SESSION_COLUMNS)
-
-
-def late_rows_count(late_rows: DataFrame) -> DataFrame:
-    """Late events per micro-batch, from a late-events table."""
-    return late_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_events"))

@@ -97,7 +97,8 @@ def truncate_table(spark: SparkSession, path: str, schema: str) -> None:
 
 def stamp_raw(rows: DataFrame, load_time: F.Column | None = None) -> DataFrame:
     """Raw-table columns in order, with the load time defaulting to now."""
-    stamped = rows.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), load_time or F.current_timestamp()))
+    default = load_time if load_time is not None else F.current_timestamp()
+    stamped = rows.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), default))
     return stamped.select(*RAW_COLUMNS)
 
 

@@ -68,6 +68,18 @@ def test_funnels(spark, edges):
     assert rows_of(nav.funnel_completions(edges, funnels)) == [(1, 25), (2, 0), (3, 0), (4, 0), (5, 0)]
 
 
+def test_funnel_dropoffs(spark, edges):
+    funnels = funnels_df(spark, [(1, ["A", "B", "C"]), (2, ["A", "B", "A", "B"])])
+    got = rows_of(nav.funnel_dropoffs(edges, funnels))
+    assert got == [
+        (1, 1, "A", "B", 45, None, None, None),
+        (1, 2, "B", "C", 25, 45, 20, round(25 / 45, 6)),
+        (2, 1, "A", "B", 45, None, None, None),
+        (2, 2, "B", "A", 0, 45, 45, 0.0),
+        (2, 3, "A", "B", 45, 0, -45, None),
+    ]
+
+
 def test_default_funnel(edges):
     assert rows_of(nav.default_funnel(edges)) == [(1, "C", "A", 0), (2, "A", "B", 45)]
 
@@ -113,6 +125,7 @@ def test_funnels_against_oracle(spark, scale):
     funnels = read_table(spark, folder, "funnels")
     same_rows(nav.funnel_steps(edges, funnels), duck(folder, nav.FUNNEL_STEPS_SQL))
     same_rows(nav.funnel_completions(edges, funnels), duck(folder, nav.FUNNEL_COMPLETIONS_SQL))
+    same_rows(nav.funnel_dropoffs(edges, funnels), duck(folder, nav.FUNNEL_DROPOFFS_SQL))
 
 
 def test_distinct_pages_approx_within_two_percent(spark, sf001):
