@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming jobs: live sessions, the topic-to-raw bridge, running counts and late events."""

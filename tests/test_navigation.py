@@ -133,3 +133,16 @@ def test_distinct_pages_approx_within_two_percent(spark, sf001):
     exact = duck(sf001, "SELECT count(DISTINCT t) FROM (SELECT prev AS t FROM nav_edges UNION ALL SELECT curr FROM nav_edges)")[0][0]
     (est,) = nav.distinct_pages_approx(edges).collect()[0]
     assert abs(est - exact) <= 0.02 * exact
+
+
+def test_rank_all_matches_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from navstream.functions.ranking import rank_all
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 1000).alias("v"), F.col("id")).repartition(7)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = {(r.id, r.rank) for r in rank_all(df, order).collect()}
+    want = {(r.id, r.rank) for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rank")).collect()}
+    assert got == want
