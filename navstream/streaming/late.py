@@ -1,12 +1,14 @@
 """Which events the session stream drops for arriving behind its watermark.
 
 Spark only reports how many rows a stateful operator dropped.  This stream
-applies the same rule itself, batch by batch: the watermark of batch N is
-the largest event time seen in batches before N minus the allowed delay,
-and a row is dropped when its own session window (event time plus gap)
-ends at or before that watermark.  Late rows are written to a table, one
-partition per batch, next to a one-row-per-batch table of the running
-maximum event time.
+applies the same rule itself, batch by batch.  Spark judges the rows of
+batch N against the watermark that was in force for batch N-1, which is the
+largest event time seen up to batch N-2 minus the allowed delay; a row is
+dropped when its own session window (event time plus gap) ends at or before
+that watermark.  Late rows are written to a table, one partition per batch,
+next to a one-row-per-batch table of the running maximum event time.  The
+rule assumes batches follow each other without empty batches in between,
+as when a backlog is drained.
 """
 
 from __future__ import annotations
@@ -50,24 +52,31 @@ def stream_late_data(
     gap = gap_minutes * MICROS_PER_MINUTE
 
     def previous_max(batch_id: int):
+        try:
+            earlier = spark.read.schema(MARK_SCHEMA).parquet(marks).filter(F.col("batch_id") < batch_id - 1)
+        except AnalysisException:
+            return None
+        return earlier.agg(F.max("max_event_ts")).first()[0]
+
+    def through_previous(batch_id: int):
         try:
             earlier = spark.read.schema(MARK_SCHEMA).parquet(marks).filter(F.col("batch_id") < batch_id)
-        except Exception:
+        except AnalysisException:
             return None
         return earlier.agg(F.max("max_event_ts")).first()[0]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = previous_max(batch_id)
+        judged_by = previous_max(batch_id)
         batch = batch.persist()
         try:
-            if seen is not None:
-                mark = F.timestamp_micros(micros(F.lit(seen).cast("timestamp")) - F.lit(delay))
+            if judged_by is not None:
+                mark = F.timestamp_micros(micros(F.lit(judged_by).cast("timestamp")) - F.lit(delay))
                 late = batch.filter(micros(F.col("event_ts")) + F.lit(gap) <= micros(mark)).select(
                     "partition", "offset", "project", "event_ts", mark.alias("watermark"), F.lit(batch_id).alias("batch_id")
                 )
                 late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late_table)
             top = batch.agg(F.max("event_ts").alias("m")).first()[0]
-            newest = max(x for x in (seen, top) if x is not None) if (seen or top) else None
+            newest = max((x for x in (through_previous(batch_id), top) if x is not None), default=None)
             row = spark.createDataFrame([(batch_id, newest)], MARK_SCHEMA)
             row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marks)
         finally:
