@@ -51,22 +51,20 @@ def stream_late_data(
     delay = watermark_minutes * MICROS_PER_MINUTE
     gap = gap_minutes * MICROS_PER_MINUTE
 
-    def previous_max(batch_id: int):
+    def earlier_maxima(batch_id: int):
+        """Largest event time up to batch N-2 (judges batch N) and up to batch N-1 (carried on)."""
         try:
-            earlier = spark.read.schema(MARK_SCHEMA).parquet(marks).filter(F.col("batch_id") < batch_id - 1)
+            marked = spark.read.schema(MARK_SCHEMA).parquet(marks)
         except AnalysisException:
-            return None
-        return earlier.agg(F.max("max_event_ts")).first()[0]
-
-    def through_previous(batch_id: int):
-        try:
-            earlier = spark.read.schema(MARK_SCHEMA).parquet(marks).filter(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            return None
-        return earlier.agg(F.max("max_event_ts")).first()[0]
+            return None, None
+        row = marked.agg(
+            F.max(F.when(F.col("batch_id") < batch_id - 1, F.col("max_event_ts"))),
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("max_event_ts"))),
+        ).first()
+        return row[0], row[1]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judged_by = previous_max(batch_id)
+        judged_by, carried = earlier_maxima(batch_id)
         batch = batch.persist()
         try:
             if judged_by is not None:
@@ -75,8 +73,8 @@ def stream_late_data(
                     "partition", "offset", "project", "event_ts", mark.alias("watermark"), F.lit(batch_id).alias("batch_id")
                 )
                 late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late_table)
-            top = batch.agg(F.max("event_ts").alias("m")).first()[0]
-            newest = max((x for x in (through_previous(batch_id), top) if x is not None), default=None)
+            top = batch.agg(F.max("event_ts")).first()[0]
+            newest = max((x for x in (carried, top) if x is not None), default=None)
             row = spark.createDataFrame([(batch_id, newest)], MARK_SCHEMA)
             row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marks)
         finally:
