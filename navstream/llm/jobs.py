@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navstream.llm import decontamination, language_id, packing, prefix_counts, simhash, token_files
+from navstream.llm import class_model, decontamination, html_extract, language_id, licences, nearest, packing, prefix_counts, simhash, token_files
 from navstream.sources.tables import read_table
 from navstream.sources.workspace import new_run_folder
 
@@ -69,3 +69,29 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(~held_out))
     found = language_id.identify_languages(docs.select("text", "doc_id", held_out.alias("held_out")), model)
     return found.select("row.doc_id", "row.held_out", "lang_pred", "score", "rejected")
+
+
+def article_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored page and its length."""
+    texts = html_extract.extract_articles(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, by a model learnt from six sevenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    model = class_model.fit_class_model(docs.where(~held_out))
+    scores = class_model.score_texts(docs.withColumn("held_out", held_out), model)
+    tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return scores.select("row.doc_id", "row.held_out", "n_tokens", "n_known", tokens, "base_score", "score")
+
+
+def licence_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in all documents, with the licence family of each."""
+    return licences.find_licences(read_table(spark, folder, "documents"))

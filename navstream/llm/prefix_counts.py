@@ -128,6 +128,12 @@ class PrefixCounter:
         return array("b", map(sub, counts[1:], counts)).tobytes()
 
 
+@lru_cache(1)  # tasks of one worker process share it
+def prefix_steps(tokenizer_file: str) -> StretchTable:
+    """A table whose ``whole(text)`` is the steps of the text."""
+    return StretchTable(PrefixCounter(tokenizer_file).steps)
+
+
 def count_prefixes(docs: DataFrame, tokenizer_file: str, budget: int, keep_steps: bool = False) -> DataFrame:
     """Count the tokens of each text and the characters of it that fit a token budget.
 
@@ -138,7 +144,7 @@ def count_prefixes(docs: DataFrame, tokenizer_file: str, budget: int, keep_steps
     ddl = "doc_id bigint, n_bytes bigint, n_tokens bigint, fitting_chars bigint" + ", prefix_steps binary" * keep_steps
 
     def task(batches) -> Iterator[dict]:
-        table = StretchTable(PrefixCounter(tokenizer_file).steps)
+        table = prefix_steps(tokenizer_file)
         for batch in batches:
             kept = [table.whole(text) for text in texts_of(batch)]
             counts = [np.cumsum(np.frombuffer(steps, "i1"), dtype="i4") for steps in kept]

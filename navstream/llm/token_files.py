@@ -31,6 +31,8 @@ from navstream.sources.workspace import new_run_folder
 MOST_BITS = 18
 CHECKPOINT_EVERY = 128
 BLOCK_TOKENS = 1 << 17
+#: Documents whose ids are counted at a time.
+COUNTED_DOCS = 500
 
 
 def code_lengths(counts: np.ndarray) -> np.ndarray:
@@ -126,12 +128,21 @@ def _unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def _count_ids(batches) -> Iterator[dict]:
-    counts = np.zeros(0, "i8")
+    counts, held = np.zeros(0, "i8"), []
+
+    def add() -> np.ndarray:
+        more = np.bincount(np.concatenate(held), minlength=len(counts))
+        more[: len(counts)] += counts
+        held.clear()
+        return more
+
     for batch in batches:
         for ids in _unpacked(batch):
-            more = np.bincount(ids, minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
+            held.append(ids)
+            if len(held) >= COUNTED_DOCS:
+                counts = add()
+    if held:
+        counts = add()
     used = np.flatnonzero(counts)
     yield {"token": used, "n": counts[used]}
 

@@ -9,14 +9,15 @@ than encoding the whole text, and gives the same ids.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 CUT = re.compile(r"(?<=\S) ")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-#: Stretches kept per task, and the longest that is kept: at most about 150 MB.
-KEPT_STRETCHES = 600_000
+#: Stretches kept per worker process, twice at most, and the longest that is kept: about 200 MB in all.
+KEPT_STRETCHES = 500_000
 KEPT_LENGTH = 64
 
 
@@ -26,15 +27,22 @@ def stretches(text: str) -> list[str]:
 
 
 class StretchTable(dict):
-    """What ``measure`` gives for a stretch and the space before it, kept for the next time."""
+    """What ``measure`` gives for a stretch and the space before it, kept for the next time.
+
+    When the table is full, what was not asked for since it was last full is forgotten.
+    """
 
     def __init__(self, measure):
         self.measure = measure
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, stretch: str) -> bytes:
-        value = self.measure(" " + stretch)
+        value = self.older.get(stretch)
+        if value is None:
+            value = self.measure(" " + stretch)
         if len(stretch) <= KEPT_LENGTH:
             if len(self) >= KEPT_STRETCHES:
+                self.older = dict(self)
                 self.clear()
             self[stretch] = value
         return value
@@ -45,6 +53,7 @@ class StretchTable(dict):
         return self.measure(next(parts)) + b"".join(map(self.__getitem__, parts))
 
 
+@lru_cache(1)  # tasks of one worker process share it
 def token_ids(tokenizer_file: str) -> StretchTable:
     """A table whose ``whole(text)`` is the text's ids as little-endian unsigned 32-bit integers."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
