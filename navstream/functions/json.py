@@ -7,7 +7,11 @@ null, while a JSON null reads as a variant null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navstream.functions.rows import settle
@@ -28,6 +32,20 @@ _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE",
 _JSON_START = r'^[ \t\r\n]*([{\["\-0-9]|true|false|null)'
 
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """DataFrames made in this context parse an object with a repeated key, and keep its last value."""
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
+
+
 def wrapped_json(text: Column) -> Column:
     """Parse ``[<text>,<sentinel>]``; see :func:`single_value`.
 
@@ -57,7 +75,8 @@ def with_single_json(df: DataFrame, text: str, out: str) -> DataFrame:
     anything derived from ``out`` never repeat it.
     """
     keep = df.columns
-    staged = settle(df, keep, [wrapped_json(F.col(text)).alias("_wrapped")])
+    with repeated_keys(df.sparkSession):
+        staged = settle(df, keep, [wrapped_json(F.col(text)).alias("_wrapped")])
     return settle(staged, keep, [single_value(F.col("_wrapped")).alias(out)])
 
 
@@ -130,6 +149,19 @@ def text_field(value: Column, key: str) -> Column:
     return F.try_variant_get(value, _path(key), "string")
 
 
+def source_text_field(value: Column, key: str, source: Column) -> Column:
+    """Like :func:`text_field`, with a number as it is written in ``source``, the JSON text of ``value``.
+
+    Parsing keeps a number's value but not its form (1.50 becomes 1.5).  The form is the last number in the text
+    that follows this key and has this value.
+    """
+    f = field(value, key)
+    written = F.regexp_extract_all(source, F.lit('"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == F.try_variant_get(f, "$", "double"))
+    number = F.when(is_number_type(variant_type(f)), F.try_element_at(same, F.lit(-1)))
+    return F.coalesce(number, text_field(value, key))
+
+
 def has_key(value: Column, key: str) -> Column:
     """True when the object has the key, whatever its value (JSON null included)."""
     return field(value, key).isNotNull()

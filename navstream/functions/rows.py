@@ -26,20 +26,3 @@ def settle(df: DataFrame, keep: Sequence[str], fields: Sequence[Column]) -> Data
     packed = df.select(*keep, F.struct(*fields).alias("_settled"))
     return packed.select(*keep, F.inline(F.array(F.col("_settled"))))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before costly per-row work, when the input is narrower than the cluster.
-
-    Inputs that cannot be split (a gzip file, a Parquet file with a single
-    row group) reach Spark as one partition each, and parsing them there
-    would leave the other cores idle.  A round-robin repartition to the
-    default parallelism costs one shuffle of the raw rows, so it is only
-    added when the input has fewer partitions than that; large inputs pass
-    through untouched.  Streaming inputs are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

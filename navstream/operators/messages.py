@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from navstream.functions import json as J
 from navstream.functions.ranking import top_k
-from navstream.functions.rows import spread
 from navstream.functions.time import MICROS_PER_HOUR, micros
 
 # Offsets per block when a per-partition scan is split into parallel pieces.
@@ -30,7 +29,7 @@ def value_text(value: Column) -> Column:
 
 def _with_text_and_value(messages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, the value as text (``_text``) and its JSON value (``_value``), parsed once."""
-    texts = spread(messages).select(*keep, value_text(F.col("value")).alias("_text"))
+    texts = messages.select(*keep, value_text(F.col("value")).alias("_text"))
     return J.with_single_json(texts, "_text", "_value")
 
 
@@ -83,11 +82,11 @@ def clean_events(messages: DataFrame) -> DataFrame:
     """
     parsed = _with_text_and_value(messages, ["partition", "offset", "timestamp"])
     value = F.when(J.looks_like_object(F.col("_text")), F.col("_value"))
-    staged = parsed.select("partition", "offset", "timestamp", value.alias("_object"))
+    staged = parsed.select("partition", "offset", "timestamp", "_text", value.alias("_object"))
     obj = F.col("_object")
     fields = [
-        J.text_field(obj, "project").alias("project"),
-        J.text_field(obj, "page").alias("page"),
+        J.source_text_field(obj, "project", F.col("_text")).alias("project"),
+        J.source_text_field(obj, "page", F.col("_text")).alias("page"),
         F.coalesce(J.integer_field(obj, "views"), F.lit(0).cast("bigint")).alias("views"),
         F.coalesce(J.integer_field(obj, "bytes"), F.lit(0).cast("bigint")).alias("bytes"),
         F.col("timestamp").alias("event_ts"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from navstream.functions import json as J
 from navstream.functions.ranking import top_k_per_group
-from navstream.functions.rows import settle, spread
+from navstream.functions.rows import settle
 from navstream.functions.text import ascii_bigint, split_ws, strip_ws
 
 # Reject reasons.
@@ -52,15 +52,18 @@ def number_within(
     )
 
 
+def trim_lines(lines: DataFrame) -> DataFrame:
+    """Non-blank lines as trimmed ``text``, with their file and their position if they have one."""
+    keep = [name for name in ("source_file", "line_pos") if name in lines.columns]
+    return lines.select(*keep, strip_ws(F.col("line")).alias("text")).filter(F.col("text") != "")
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their number within the file and their trimmed text.
 
     Output: ``source_file, line_pos, line_number, text``.
     """
-    trimmed = lines.select("source_file", "line_pos", strip_ws(F.col("line")).alias("text")).filter(
-        F.col("text") != ""
-    )
-    numbered = number_within(trimmed, ["source_file"], "line_pos", "line_number")
+    numbered = number_within(trim_lines(lines), ["source_file"], "line_pos", "line_number")
     return numbered.select("source_file", "line_pos", "line_number", "text")
 
 
@@ -74,10 +77,10 @@ def _text_record(tokens: Column) -> dict[str, Column]:
     return {"project": project, "page": page, "views": views, "bytes": nbytes, "reason": reason}
 
 
-def parse_lines(numbered: DataFrame) -> DataFrame:
-    """Parse numbered lines into records, keeping everything later stages need.
+def parse_lines(texts: DataFrame) -> DataFrame:
+    """Parse trimmed lines into records, keeping everything later stages need.
 
-    Output columns: ``source_file, line_number, text, is_json, project, page,
+    Output columns: ``source_file, line_pos, line_number`` (as far as the lines have them), ``text, is_json, project, page,
     views, bytes, reject_reason, raw`` (the record as a VARIANT object, null
     for rejects) and ``has_project, has_page, has_views, has_bytes`` (key
     presence: a text record has all four keys).
@@ -89,8 +92,9 @@ def parse_lines(numbered: DataFrame) -> DataFrame:
     parsed once.
     """
     text = F.col("text")
-    keep = ["source_file", "line_number", "text"]
-    settled = settle(spread(numbered), keep, [split_ws(text).alias("_tokens"), J.wrapped_json(text).alias("_wrapped")])
+    keep = [name for name in ("source_file", "line_pos", "line_number", "text") if name in texts.columns]
+    with J.repeated_keys(texts.sparkSession):
+        settled = settle(texts, keep, [split_ws(text).alias("_tokens"), J.wrapped_json(text).alias("_wrapped")])
     staged = settle(settled, [*keep, "_tokens"], [J.single_value(F.col("_wrapped")).alias("_value")])
     v = F.col("_value")
     is_json = v.isNotNull()
@@ -124,9 +128,13 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(number_lines(lines))
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """Parsed dump lines that became records."""
-    return parsed_lines(lines).filter(F.col("reject_reason").isNull())
+def accepted_records(lines: DataFrame, numbered: bool = False) -> DataFrame:
+    """Parsed dump lines that became records, with their ``line_number`` if it is asked for.
+
+    Numbering costs a shuffle of the lines, parsing alone needs none.
+    """
+    parsed = parsed_lines(lines) if numbered else parse_lines(trim_lines(lines))
+    return parsed.filter(F.col("reject_reason").isNull())
 
 
 def parse_pageviews(lines: DataFrame) -> DataFrame:
@@ -140,10 +148,10 @@ def parse_rejects(lines: DataFrame, samples: int = 3, sample_chars: int = 100) -
     """Validation report per dump file: lines read, accepted, rejects by reason, first rejected lines.
 
     Counts come from one aggregate.  The samples are the first ``samples``
-    rejects of each file by line number, found with a per-file top-k that
+    rejects of each file by position, found with a per-file top-k that
     is cut on the map side, so a file with many rejects never gathers them.
     """
-    parsed = parsed_lines(lines)
+    parsed = parse_lines(trim_lines(lines))
     reason = F.col("reject_reason")
     stats = parsed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines_read"),
@@ -153,13 +161,13 @@ def parse_rejects(lines: DataFrame, samples: int = 3, sample_chars: int = 100) -
         F.count_if(reason == NOT_OBJECT).alias("not_object"),
     )
     first = top_k_per_group(
-        parsed.filter(reason.isNotNull()).select("source_file", "line_number", "text"),
+        parsed.filter(reason.isNotNull()).select("source_file", "line_pos", "text"),
         ["source_file"],
-        [F.col("line_number").asc()],
+        [F.col("line_pos").asc()],
         samples,
     )
     listed = first.groupBy("source_file").agg(
-        F.array_sort(F.collect_list(F.struct("line_number", F.substring("text", 1, sample_chars).alias("s")))).alias(
+        F.array_sort(F.collect_list(F.struct("line_pos", F.substring("text", 1, sample_chars).alias("s")))).alias(
             "_samples"
         )
     )
@@ -177,7 +185,7 @@ def parse_rejects(lines: DataFrame, samples: int = 3, sample_chars: int = 100) -
 
 def head_rows(lines: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` accepted records of each dump file by line number."""
-    first = top_k_per_group(accepted_records(lines), ["source_file"], [F.col("line_number").asc()], n)
+    first = top_k_per_group(accepted_records(lines, numbered=True), ["source_file"], [F.col("line_number").asc()], n)
     return first.select("source_file", "line_number", "project", "page", "views", "bytes")
 
 
@@ -191,7 +199,8 @@ def encode_messages(records: DataFrame) -> DataFrame:
     key = F.coalesce(
         F.nullif(J.string_field(raw, "page"), F.lit("")), F.nullif(J.string_field(raw, "title"), F.lit(""))
     )
-    return records.select("source_file", "line_number", key.alias("key"), F.to_json(raw).alias("value"))
+    place = [name for name in ("source_file", "line_number") if name in records.columns]
+    return records.select(*place, key.alias("key"), F.to_json(raw).alias("value"))
 
 
 # DuckDB reference queries over the dump-line table, used by the test suite.

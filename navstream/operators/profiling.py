@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navstream.functions.numbers import wide_sum
 from navstream.functions.ranking import top_k, top_k_per_group
 from navstream.operators.parsing import FIELDS, PARSED_LINES_SQL
 
@@ -32,11 +33,15 @@ def field_completeness(records: DataFrame) -> DataFrame:
 
 
 def profile_totals(records: DataFrame) -> DataFrame:
-    """Record count, sum of integer bytes, and that sum divided by all records."""
+    """Record count, sum of integer bytes (null if outside BIGINT), and that sum divided by all records."""
     return records.agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_sum"),
-    ).withColumn("avg_bytes", F.try_divide(F.col("bytes_sum").cast("double"), F.nullif(F.col("records"), F.lit(0))))
+        F.coalesce(wide_sum("bytes"), F.lit(0)).alias("_bytes"),
+    ).select(
+        "records",
+        F.col("_bytes").try_cast("bigint").alias("bytes_sum"),
+        F.try_divide(F.col("_bytes").cast("double"), F.nullif(F.col("records"), F.lit(0))).alias("avg_bytes"),
+    )
 
 
 def profile_by_file(records: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def profile_by_file(records: DataFrame) -> DataFrame:
     agg = records.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("records"),
         *[F.count_if(F.col(f"has_{f}")).alias(f"_{f}") for f in FIELDS],
-        F.sum("bytes").alias("_bytes_sum"),
+        wide_sum("bytes").alias("_bytes_sum"),
     )
     return agg.select(
         "source_file",

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from navstream.functions.numbers import wide_sum
 from navstream.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros, wall_clock_as_utc
 from navstream.operators.messages import CLEAN_EVENTS_SQL
 
@@ -30,8 +31,8 @@ def _slot_totals(events: DataFrame, keys: Sequence[str], ts: str, slot_micros: i
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.count(F.lit(1)).alias("_events"),
-        F.sum("views").alias("_views"),
-        F.sum("bytes").alias("_bytes"),
+        wide_sum("views").alias("_views"),
+        wide_sum("bytes").alias("_bytes"),
     )
 
 
@@ -61,7 +62,7 @@ def sessionize(
     """Gap sessions per key over events with ``views`` and ``bytes``.
 
     Output: the key columns, ``session_start, session_end, events,
-    total_views, total_bytes``.  Events without a time belong to no session
+    total_views, total_bytes`` (null if outside BIGINT).  Events without a time belong to no session
     and are left out.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
@@ -72,8 +73,8 @@ def sessionize(
         "session_start",
         F.timestamp_micros(micros(F.col("_last")) + F.lit(gap)).alias("session_end"),
         F.col("events").cast("bigint").alias("events"),
-        F.col("total_views").cast("bigint").alias("total_views"),
-        F.col("total_bytes").cast("bigint").alias("total_bytes"),
+        F.col("total_views").try_cast("bigint").alias("total_views"),
+        F.col("total_bytes").try_cast("bigint").alias("total_bytes"),
     )
 
 

@@ -58,4 +58,4 @@ def top_pages_per_project(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return P.encode_messages(_records(spark, folder))
+    return P.encode_messages(P.accepted_records(_lines(spark, folder), numbered=True))

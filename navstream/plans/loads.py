@@ -11,7 +11,7 @@ import logging
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from navstream.operators import messages as M
@@ -19,7 +19,7 @@ from navstream.operators import navigation as nav
 from navstream.operators import parsing as P
 from navstream.operators import profiling as prof
 from navstream.sources import warehouse as W
-from navstream.sources.dumps import scan_lines
+from navstream.sources.dumps import scan_lines, scan_texts
 from navstream.sources.edges import load_edges
 from navstream.sources.topic import Start, read_topic, write_topic
 
@@ -75,7 +75,7 @@ def stage_dump_files(
     W.ensure_raw_table(spark, raw_table)
     when = load_time or dt.datetime.now(dt.timezone.utc)
     stamp = F.lit(when).cast("timestamp")
-    records = P.accepted_records(scan_lines(spark, dump_path))
+    records = P.accepted_records(scan_lines(spark, dump_path), numbered=True)
     rows = records.select(
         "raw",
         "source_file",
@@ -90,7 +90,7 @@ def stage_dump_files(
 
 def profile_dump(spark: SparkSession, dump_path: str) -> DataFrame:
     """Per dump file, whole files with no cap, in one pass: records, key completeness, mean bytes."""
-    return prof.profile_by_file(P.accepted_records(scan_lines(spark, dump_path)))
+    return prof.profile_by_file(P.accepted_records(scan_texts(spark, dump_path)))
 
 
 def publish_pageviews(
@@ -101,31 +101,39 @@ def publish_pageviews(
     The key is the record's page (or title) as UTF-8 bytes, the value the
     record as UTF-8 JSON.  Kafka writes wait for all in-sync replicas.
     """
-    encoded = P.encode_messages(P.accepted_records(scan_lines(spark, dump_path)))
+    encoded = P.encode_messages(P.accepted_records(scan_texts(spark, dump_path)))
     messages = encoded.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
     )
     if kafka is None:
         messages = messages.withColumn("topic", F.lit(os.path.basename(topic_path.rstrip("/"))))
-    write_topic(messages, path=topic_path, kafka=kafka)
-    sent = spark.read.parquet(topic_path).count() if kafka is None else encoded.count()
+    written = Observation()
+    write_topic(messages.observe(written, F.count(F.lit(1)).alias("sent")), path=topic_path, kafka=kafka)
+    sent = written.get["sent"]
     log.info("published %d messages", sent)
     return sent
 
 
-def export_messages(spark: SparkSession, topic_path: str, out_path: str) -> tuple[int, int]:
+def export_messages(
+    spark: SparkSession,
+    topic_path: str | None,
+    out_path: str,
+    kafka: Mapping[str, str] | None = None,
+    start: Start = "earliest",
+) -> tuple[int, int]:
     """Export decodable messages as JSON lines (replacing earlier output); return (exported, skipped).
 
     Each line has ``partition``, ``offset``, ``timestamp`` in epoch
     milliseconds, ``key`` (written even when null) and the nested ``value``.
     Malformed messages are skipped and counted, never ending the run.
     """
-    messages = read_topic(spark, path=topic_path)
-    rows = M.export_rows(messages)
+    read, written = Observation(), Observation()
+    messages = read_topic(spark, path=topic_path, kafka=kafka, start=start)
+    rows = M.export_rows(messages.observe(read, F.count(F.lit(1)).alias("n"))).observe(written, F.count(F.lit(1)).alias("n"))
     rows.write.mode("overwrite").option("ignoreNullFields", "false").json(out_path)
-    exported = spark.read.text(out_path).count()
-    skipped = M.decode_messages(messages).filter(F.col("malformed")).count()
+    exported = written.get["n"]
+    skipped = read.get["n"] - exported
     log.info("exported %d messages, skipped %d malformed", exported, skipped)
     return exported, skipped
 
@@ -143,9 +151,11 @@ def read_export(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
-def scan_messages(spark: SparkSession, topic_path: str, start: Start = "earliest") -> DataFrame:
+def scan_messages(
+    spark: SparkSession, topic_path: str | None, start: Start = "earliest", kafka: Mapping[str, str] | None = None
+) -> DataFrame:
     """Bounded read of the topic from the chosen starting offsets to the end seen at the start."""
-    return read_topic(spark, path=topic_path, start=start)
+    return read_topic(spark, path=topic_path, kafka=kafka, start=start)
 
 
 # DuckDB reference query for the navigation report, built from the four rankings' queries.

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navstream.plans import loads
 from navstream.sources import warehouse as W
-from navstream.sources.tables import table_glob, table_path
+from navstream.sources.tables import read_table, table_glob, table_path
 from navstream.sources.workspace import new_run_folder
-from navstream.streaming import bridge, counts, late
+from navstream.streaming import bridge, counts
 from navstream.streaming import sessions as live
 
 
@@ -50,11 +50,11 @@ def stream_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_folder(spark, "late")
-    table = os.path.join(run, "late_events")
-    late.stream_late_data(spark, table, os.path.join(run, "checkpoint"), topic_path=table_glob(folder, "topic_messages"))
-    return late.read_late(spark, table)
+def adopt_session_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Take over the stored sessions as if they had been written without an origin."""
+    table = os.path.join(new_run_folder(spark, "adopt"), "session_table")
+    live.adopt_sessions(spark, read_table(spark, folder, "session_metrics").drop("origin"), table)
+    return W.read_session_table(spark, table).select(*W.SESSION_COLUMNS)
 
 
 def backfill_then_stream(spark: SparkSession, folder: str) -> DataFrame:

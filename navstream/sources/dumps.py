@@ -12,17 +12,26 @@ The source name is the file name, or, for a folder laid out as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every physical line of the dump files under ``path`` with its file and position."""
+def _texts(spark: SparkSession, path: str) -> tuple[DataFrame, Column]:
     text = spark.read.option("lineSep", "\n").text(path)
     if "source_file" in text.columns:
-        source = F.col("source_file")
-    else:
-        source = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+        return text, F.col("source_file")
+    return text, F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+
+
+def scan_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Every physical line of the dump files under ``path`` with its file, in one plain scan."""
+    text, source = _texts(spark, path)
+    return text.select(source.alias("source_file"), F.col("value").alias("line"))
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every physical line of the dump files under ``path`` with its file and position."""
+    text, source = _texts(spark, path)
     rows = text.select(
         source.alias("source_file"),
         F.col("_metadata.file_path").alias("_file"),

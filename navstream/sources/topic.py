@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,26 @@ def _from_offsets(start: Start) -> Column:
     return cond
 
 
+def first_offsets(spark: SparkSession, path: str, start: Start, memo: str) -> Start:
+    """``start`` for a stream of a Parquet-backed topic, with "latest" fixed to the offsets at its first run.
+
+    The offsets are kept in the folder ``memo``, so a restarted stream goes on from its checkpoint and misses nothing
+    that arrived in between.
+    """
+    if start != "latest":
+        return start
+    try:
+        ends = spark.read.parquet(memo)
+    except AnalysisException:
+        stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+        stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next")).coalesce(1).write.parquet(memo)
+        ends = spark.read.parquet(memo)
+    fixed: dict[str, dict[int, int]] = {}
+    for row in ends.collect():  # one row per topic partition
+        fixed.setdefault(row.topic, {})[row.partition] = row.next
+    return fixed
+
+
 def read_topic(
     spark: SparkSession, path: str | None = None, kafka: Mapping[str, str] | None = None, start: Start = "earliest"
 ) -> DataFrame:

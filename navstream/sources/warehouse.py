@@ -80,19 +80,17 @@ def append_batch(rows: DataFrame, path: str, batch_key: str) -> None:
 
 
 def replace_batch(rows: DataFrame, path: str, batch_key: str) -> None:
-    """Make ``rows`` the whole content of the ``batch_key`` partition, leaving other partitions alone."""
-    (
-        rows.withColumn("batch_key", F.lit(batch_key))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_key")
-        .parquet(path)
-    )
+    """Make ``rows`` the whole content of the ``batch_key`` partition, leaving other partitions alone.
+
+    Without any rows the partition is emptied.
+    """
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_key={batch_key}")
 
 
 def truncate_table(spark: SparkSession, path: str, schema: str) -> None:
     """Empty a table, keeping it in place with its schema."""
-    spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("batch_key").parquet(path)
+    empty = spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    empty.partitionBy("batch_key").parquet(path)
 
 
 def stamp_raw(rows: DataFrame, load_time: F.Column | None = None) -> DataFrame:

@@ -60,13 +60,14 @@ def stream_stage_raw(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         key = f"bridge-{label}-{batch_id:012d}"
         batch = batch.persist()
+        rows = stage_messages(batch).persist()
         try:
-            W.replace_batch(stage_messages(batch), raw_table, key)
-            total = batch.count()
-            staged = spark.read.parquet(raw_table).filter(F.col("batch_key") == key).count()
+            W.replace_batch(rows, raw_table, key)
+            total, staged = batch.count(), rows.count()
             stats = spark.createDataFrame([(total, staged, total - staged)], STATS_SCHEMA)
             W.replace_batch(stats, stats_table, key)
         finally:
+            rows.unpersist()
             batch.unpersist()
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)

@@ -11,19 +11,18 @@ resumes where the last committed batch ended.
 from __future__ import annotations
 
 import hashlib
-import logging
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navstream.functions.numbers import wide_sum
+from navstream.functions.time import MICROS_PER_MINUTE, floor_to, plus_minutes
 from navstream.operators.messages import clean_events
 from navstream.operators.raw import seed_sessions
 from navstream.sources import warehouse as W
-from navstream.sources.topic import Start, stream_topic
-
-log = logging.getLogger(__name__)
+from navstream.sources.topic import Start, first_offsets, stream_topic
 
 STREAM_ORIGIN = "stream"
 
@@ -34,14 +33,17 @@ def checkpoint_label(checkpoint: str) -> str:
 
 
 def session_stream(events: DataFrame, gap_minutes: int = 10, watermark_minutes: int = 15) -> DataFrame:
-    """Closed gap sessions per project over a stream of cleaned events (append mode)."""
+    """Closed gap sessions per project over a stream of cleaned events (append mode).
+
+    A sum outside BIGINT is null.
+    """
     sessions = (
         events.withWatermark("event_ts", f"{watermark_minutes} minutes")
         .groupBy(F.session_window("event_ts", f"{gap_minutes} minutes"), "project")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.sum("views").alias("total_views"),
-            F.sum("bytes").alias("total_bytes"),
+            wide_sum("views").alias("total_views"),
+            wide_sum("bytes").alias("total_bytes"),
         )
     )
     return sessions.select(
@@ -49,8 +51,8 @@ def session_stream(events: DataFrame, gap_minutes: int = 10, watermark_minutes:
         F.col("session_window.start").alias("session_start"),
         F.col("session_window.end").alias("session_end"),
         "events",
-        "total_views",
-        "total_bytes",
+        F.col("total_views").try_cast("bigint").alias("total_views"),
+        F.col("total_bytes").try_cast("bigint").alias("total_bytes"),
     )
 
 
@@ -74,10 +76,15 @@ def stream_sessions(
     """
     W.ensure_session_table(spark, session_table)
     label = checkpoint_label(checkpoint)
+    if kafka is None:
+        start = first_offsets(spark, topic_path, start, f"{checkpoint.rstrip('/')}_start")
     events = clean_events(stream_topic(spark, topic_path, kafka, start, max_per_trigger))
     sessions = session_stream(events, gap_minutes, watermark_minutes)
 
+    report = BatchReport(spark, session_table)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        report.write_new()
         rows = W.stamp_sessions(batch, STREAM_ORIGIN).persist()
         try:
             if not rows.isEmpty():
@@ -91,48 +98,88 @@ def stream_sessions(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = _start_with_local_merge(spark, writer)
-    query.awaitTermination()
-    for progress in query.recentProgress:
-        for op in progress.stateOperators:
-            dropped = op.numRowsDroppedByWatermark
-            if dropped:
-                log.info("batch %s dropped %d late rows", progress.batchId, dropped)
+    report.query = writer.start()
+    report.query.awaitTermination()
+    report.write_new()
 
 
-LOCAL_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+class BatchReport:
+    """What Spark says of each batch of a session stream, kept in a table beside the session table.
 
+    Spark keeps the figures of recent batches only, so each batch writes those of the batches before it.
+    """
 
-def _start_with_local_merge(spark: SparkSession, writer):
-    """Start the session query with sessions merged inside each task before the shuffle.
-
-    Without it every event of a busy project crosses the shuffle to the one
-    task that owns the project; with it each task sends that project's
-    already-merged sessions.  The caller's setting is restored once the
-    query has started.
+    def __init__(self, spark: SparkSession, session_table: str):
+        self.spark, self.table = spark, batch_report_table(session_table)
+        self.query = None
+        self.last = -1
+
+    def write_new(self) -> None:
+        found = {}
+        for progress in self.query.recentProgress if self.query else ():
+            if progress.batchId > self.last:
+                dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+                earlier = found.get(progress.batchId, (0, 0, 0, None))
+                found[progress.batchId] = (
+                    progress.batchId,
+                    max(earlier[1], progress.numInputRows),
+                    max(earlier[2], dropped),
+                    progress.eventTime.get("watermark"),
+                )
+        if found:
+            self.last = max(found)
+            rows = self.spark.createDataFrame(list(found.values()), "batch_id long, messages long, dropped_rows long, at string")
+            rows = rows.withColumn("watermark", F.to_timestamp("at")).drop("at")
+            rows.coalesce(1).write.mode("append").parquet(self.table)
+
+
+def batch_report_table(session_table: str) -> str:
+    return session_table.rstrip("/") + "_batches"
+
+
+def read_batch_report(spark: SparkSession, session_table: str) -> DataFrame:
+    """Per batch of the session stream: messages read, rows dropped as late, and the watermark they were late for.
+
+    Figures are Spark's own.  It counts rows as they reach the sessions: events of one project with the same time
+    that were read by one task are one row.
     """
-    before = spark.conf.get(LOCAL_MERGE, None)
-    spark.conf.set(LOCAL_MERGE, "true")
     try:
-        return writer.start()
-    finally:
-        if before is None:
-            spark.conf.unset(LOCAL_MERGE)
-        else:
-            spark.conf.set(LOCAL_MERGE, before)
+        return spark.read.parquet(batch_report_table(session_table))
+    except AnalysisException:
+        return spark.createDataFrame([], "batch_id long, messages long, dropped_rows long, watermark timestamp")
 
 
 def replace_seed_rows(spark: SparkSession, session_table: str, raw_table: DataFrame, gap_minutes: int = 10) -> None:
     """Replace the seed backfill in the session table with a fresh one from the raw table.
 
-    Only the ``seed`` partition is rewritten; streamed rows, older rows
-    without an origin and duplicates elsewhere stay as they are.
+    Streamed rows, older rows without an origin and duplicates stay as they are.  Seed rows that lie in
+    another partition than their own, as in a table that was copied, are taken out of it.
     """
     W.ensure_session_table(spark, session_table)
+    stored = W.read_session_table(spark, session_table)
+    is_seed = F.coalesce(F.col("origin") == W.SEED_BATCH, F.lit(False))
+    mixed = stored.where(is_seed & (F.col("batch_key") != W.SEED_BATCH)).select("batch_key").distinct()
+    for row in mixed.collect():  # one for each load that mixed them
+        kept = stored.where((F.col("batch_key") == row.batch_key) & ~is_seed).drop("batch_key").checkpoint()
+        W.replace_batch(kept, session_table, row.batch_key)
     seeded = W.stamp_sessions(seed_sessions(raw_table, gap_minutes).drop("origin"), "seed")
     W.replace_batch(seeded, session_table, W.SEED_BATCH)
 
 
+def adopt_sessions(spark: SparkSession, sessions: DataFrame, session_table: str, gap_minutes: int = 10) -> None:
+    """Move sessions that were written without an origin into ``session_table``, so that reseeding finds its rows.
+
+    A backfilled row starts on a whole minute and ends exactly one gap later; all others are the stream's.
+    """
+    W.ensure_session_table(spark, session_table)
+    start = F.col("session_start")
+    whole_minute = floor_to(start, MICROS_PER_MINUTE) == start
+    seeded = whole_minute & (F.col("session_end") == plus_minutes(start, gap_minutes))
+    marked = sessions.withColumn("origin", F.when(seeded, W.SEED_BATCH).otherwise(STREAM_ORIGIN)).select(*W.SESSION_COLUMNS)
+    for origin, batch in ((W.SEED_BATCH, W.SEED_BATCH), (STREAM_ORIGIN, "adopted")):
+        W.append_batch(marked.where(F.col("origin") == origin), session_table, batch)
+
+
 def backfill_then_stream(
     spark: SparkSession,
     raw_table: str,
@@ -142,15 +189,17 @@ def backfill_then_stream(
     kafka: Mapping[str, str] | None = None,
     truncate: bool = True,
     seed: bool = True,
+    start: Start = "earliest",
     gap_minutes: int = 10,
     watermark_minutes: int = 15,
+    max_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> str:
     """The whole session job: prepare the tables, optionally empty and seed, then stream.
 
     Emptying the session table also starts the stream from a fresh
     checkpoint folder under ``checkpoint_root``, so messages consumed before
-    the truncate are read again.  Returns the checkpoint folder used.
+    the truncate are read again, from ``start``.  Returns the checkpoint folder used.
     """
     W.ensure_tables(spark, raw_table, session_table)
     generation = _latest_generation(spark, checkpoint_root)
@@ -166,8 +215,10 @@ def backfill_then_stream(
         checkpoint,
         topic_path=topic_path,
         kafka=kafka,
+        start=start,
         gap_minutes=gap_minutes,
         watermark_minutes=watermark_minutes,
+        max_per_trigger=max_per_trigger,
         available_now=available_now,
     )
     return checkpoint

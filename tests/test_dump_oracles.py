@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck, same_rows
+from table_checks import data_dir, duck, same_rows
 from navstream.operators import parsing as P
 from navstream.operators import profiling as prof
 from navstream.sources.tables import read_table

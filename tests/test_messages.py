@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from conftest import data_dir, duck, rows_of, same_rows
+from table_checks import data_dir, duck, rows_of, same_rows
 from navstream.operators import messages as M
 from navstream.sources.tables import read_table
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of, same_rows
+from table_checks import duck, rows_of, same_rows
 from navstream.operators import navigation as nav
 from navstream.sources.tables import read_table
 
@@ -109,7 +109,7 @@ ORACLES = {
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_oracle(spark, name, scale):
-    from conftest import data_dir
+    from table_checks import data_dir
 
     folder = data_dir(scale)
     fn, sql = ORACLES[name]
@@ -118,7 +118,7 @@ def test_against_oracle(spark, name, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_funnels_against_oracle(spark, scale):
-    from conftest import data_dir
+    from table_checks import data_dir
 
     folder = data_dir(scale)
     edges = read_table(spark, folder, "nav_edges")

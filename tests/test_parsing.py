@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import rows_of
+from table_checks import rows_of
 from navstream.operators import parsing as P
 from navstream.operators import profiling as prof
 
@@ -108,7 +108,7 @@ def test_parse_rejects_f2(f2):
 
 
 def test_raw_keeps_json_and_builds_text_objects(f2):
-    recs = {r.line_number: r for r in P.accepted_records(f2).selectExpr("line_number", "to_json(raw) AS raw").collect()}
+    recs = {r.line_number: r for r in P.accepted_records(f2, numbered=True).selectExpr("line_number", "to_json(raw) AS raw").collect()}
     assert json.loads(recs[8].raw) == {"project": "en", "title": "T", "views": "7", "bytes": "9"}
     assert json.loads(recs[3].raw) == {"project": None, "page": "Orphan", "views": 1, "bytes": 0}
 
@@ -143,7 +143,7 @@ def test_profile_totals_empty(spark):
 
 
 def test_encode_messages_key(f2):
-    got = {r[1]: r[2] for r in rows_of(P.encode_messages(P.accepted_records(f2)))}
+    got = {r[1]: r[2] for r in rows_of(P.encode_messages(P.accepted_records(f2, numbered=True)))}
     assert got[8] == "T" and got[1] == "Main_Page"
 
 

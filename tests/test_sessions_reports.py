@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir, duck, rows_of, same_rows
+from table_checks import data_dir, duck, rows_of, same_rows
 from navstream.operators import messages as M
 from navstream.operators import raw as R
 from navstream.operators import reports as Rep

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from navstream.operators import messages as M
 from navstream.operators import parsing as P
 from navstream.plans import loads

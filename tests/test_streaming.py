@@ -9,14 +9,14 @@ import time
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from navstream.operators import messages as M
 from navstream.operators import sessions as S
 from navstream.operators.raw import seed_sessions
 from navstream.sources import warehouse as W
 from navstream.sources.tables import read_table, table_glob
 from navstream.sources.topic import ENVELOPE_SCHEMA
-from navstream.streaming import bridge, counts, late
+from navstream.streaming import bridge, counts
 from navstream.streaming import sessions as live
 
 T0 = dt.datetime(2024, 1, 1, 0, 0)
@@ -49,18 +49,14 @@ def test_session_stream_lateness_and_restart(spark, scratch):
     topic = os.path.join(scratch, "topic")
     table = os.path.join(scratch, "sessions")
     ckpt = os.path.join(scratch, "ckpt")
-    late_table = os.path.join(scratch, "late")
-    late_ckpt = os.path.join(scratch, "late_ckpt")
     offset = 0
     for events in TIMELINE:
         write_batch_file(spark, topic, events, offset)
         offset += len(events)
     live.stream_sessions(spark, table, ckpt, topic_path=topic, max_per_trigger=1)
-    late.stream_late_data(spark, late_table, late_ckpt, topic_path=topic, max_per_trigger=1)
     # A restart with one more file: the closing event moves the watermark past every session.
     write_batch_file(spark, topic, [("zz", 180)], offset)
     live.stream_sessions(spark, table, ckpt, topic_path=topic, max_per_trigger=1)
-    late.stream_late_data(spark, late_table, late_ckpt, topic_path=topic, max_per_trigger=1)
     got = rows_of(W.read_session_table(spark, table).select("project", "session_start", "session_end", "events", "origin"))
     assert got == [
         ("de", at(5), at(15), 1, "stream"),
@@ -70,8 +66,8 @@ def test_session_stream_lateness_and_restart(spark, scratch):
         ("en", at(60), at(70), 1, "stream"),
         ("fr", at(60), at(70), 1, "stream"),
     ]
-    dropped = rows_of(late.read_late(spark, late_table).select("project", "event_ts", "watermark"))
-    assert dropped == [("en", at(2), at(45))]
+    report = live.read_batch_report(spark, table)
+    assert rows_of(report.where("dropped_rows > 0").select("dropped_rows", "watermark")) == [(1, at(45))]
 
 
 def test_retried_batch_replaces_its_rows(spark, scratch):
