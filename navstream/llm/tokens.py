@@ -17,8 +17,10 @@ from tokenizers import Tokenizer
 CUT = re.compile(r"(?<=\S) ")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 #: Stretches kept per worker process, twice at most, and the longest that is kept: about 200 MB in all.
-KEPT_STRETCHES = 500_000
+KEPT_STRETCHES = 400_000
+KEPT_WORDS = 300_000
 KEPT_LENGTH = 64
+PUNCTUATION = ".,;:!?"
 
 
 def stretches(text: str) -> list[str]:
@@ -34,12 +36,13 @@ class StretchTable(dict):
 
     def __init__(self, measure):
         self.measure = measure
+        self.word = lru_cache(KEPT_WORDS)(measure)
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, stretch: str) -> bytes:
         value = self.older.get(stretch)
         if value is None:
-            value = self.measure(" " + stretch)
+            value = self.by_word(" " + stretch)
         if len(stretch) <= KEPT_LENGTH:
             if len(self) >= KEPT_STRETCHES:
                 self.older = dict(self)
@@ -47,6 +50,22 @@ class StretchTable(dict):
             self[stretch] = value
         return value
 
+    def by_word(self, stretch: str) -> bytes:
+        """Measure a new stretch without the line break or punctuation that made it new.
+
+        The tokenizer always ends a piece between a letter and punctuation, and on both sides of a lone line break.
+        """
+        if len(stretch) > KEPT_LENGTH:
+            return self.measure(stretch)
+        if stretch.count("\n") == 1:
+            before, after = stretch.split("\n")
+            if before and after and not before[-1].isspace() and not after[0].isspace():
+                return self.by_word(before) + self.word("\n") + self.by_word(after)
+        bare = stretch.rstrip(PUNCTUATION)
+        if bare != stretch and bare[-1:].isalpha():
+            return self.word(bare) + self.word(stretch[len(bare) :])
+        return self.word(stretch)
+
     def whole(self, text: str) -> bytes:
         """The values of all stretches of ``text``, one after the other."""
         parts = iter(stretches(text))
