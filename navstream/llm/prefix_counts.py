@@ -36,6 +36,11 @@ from navstream.llm.tokens import StretchTable
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
 #: Endings that the split pattern takes whole, but not their first letter alone.
 ENDINGS = ("'re", "'ve", "'ll")
+#: Letters before this one are letters to every version of the split pattern.
+LAST_LATIN = "\u0250"
+#: The characters that stand for bytes in the vocabulary: printable Latin-1 for itself, other bytes from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(x for x in range(256) if x not in PRINTABLE)}
 #: Pieces whose counts each task remembers.
 KEPT_PIECES = 200_000
 #: Token pairs that each task remembers, and the longest token in them, in bytes.
@@ -84,6 +89,8 @@ class PrefixCounter:
 
     def plain(self, text: str) -> list[int]:
         """Counts at every prefix of a text without special tokens, the empty prefix first."""
+        if text[text[:1] == " " :].isalpha() and max(text) < LAST_LATIN:  # one word is one piece
+            return [0, *self.at_characters(text, self.piece(text.encode().decode("latin-1").translate(BYTE_SYMBOLS)), 0)]
         counts = [0] * (len(text) + 1)
         total = 0
         totals = {0: 0}
