@@ -7,11 +7,12 @@ aggregate pass; rankings count records, not views.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navstream.functions.numbers import wide_sum
 from navstream.functions.ranking import top_k, top_k_per_group
+from navstream.operators.navigation import MARKERS, PAGE_FLOW_BALANCE_SQL, page_flow_balance
 from navstream.operators.parsing import FIELDS, PARSED_LINES_SQL
 
 _HOUR_OF_FILE = r"pageviews-(\d{4})(\d{2})(\d{2})-(\d{2})"
@@ -99,6 +100,45 @@ def top_pages_per_project(records: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("project", "rank", "page", "views")
 
 
+def trending_pages(records: DataFrame, k: int = 10) -> DataFrame:
+    """For each dump hour, the ``k`` pages whose views rose most since the dump hour before.
+
+    Each hour's totals are used twice, as that hour's views and as the earlier views of the next one, so both
+    meet in one aggregate without a join of pages.
+    """
+    named = records.filter(F.col("project").isNotNull() & F.col("page").isNotNull())
+    hour = file_hour(F.col("source_file")).alias("hour")
+    totals = named.groupBy(hour, "project", "page").agg(F.coalesce(wide_sum("views"), F.lit(0)).alias("n"))
+    totals = totals.filter(F.col("hour").isNotNull())
+    by_time = Window.orderBy("hour")  # one row per hour
+    hours = totals.select("hour").distinct().select(
+        "hour", F.lag("hour").over(by_time).alias("previous_hour"), F.lead("hour").over(by_time).alias("next_hour")
+    )
+    none = F.lit(0).cast("decimal(38,0)")
+    now = F.struct("hour", F.col("n").alias("views"), none.alias("previous_views"))
+    later = F.struct(F.col("next_hour").alias("hour"), none.alias("views"), F.col("n").alias("previous_views"))
+    sides = totals.join(hours, "hour").select("project", "page", F.inline(F.array(now, later)))
+    both = sides.groupBy("hour", "project", "page").agg(
+        F.sum("views").alias("views"), F.sum("previous_views").alias("previous_views")
+    )
+    rising = both.withColumn("gain", F.col("views") - F.col("previous_views")).filter("gain > 0")
+    compared = rising.join(hours.filter(F.col("previous_hour").isNotNull()).select("hour", "previous_hour"), "hour")
+    ranked = top_k_per_group(compared, ["hour"], [F.col("gain").desc(), F.col("project").asc(), F.col("page").asc()], k)
+    counts = [F.col(c).try_cast("bigint").alias(c) for c in ("views", "previous_views", "gain")]
+    return ranked.select("hour", "rank", "project", "page", "previous_hour", *counts)
+
+
+def page_traffic_report(records: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per page, views from the dumps beside readers' moves, to find pages read much but seldom reached from others."""
+    viewed = records.filter(F.col("page").isNotNull() & ~F.col("page").isin(*MARKERS))
+    views = viewed.groupBy("page").agg(F.coalesce(wide_sum("views"), F.lit(0)).try_cast("bigint").alias("views"))
+    moves = page_flow_balance(edges).select("page", "inbound", "entries", "exits")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("views", "inbound", "entries", "exits")]
+    return views.join(moves, "page", "full").select(
+        "page", *counts, F.when(F.col("inbound") != 0, F.col("entries").cast("double") / F.col("inbound")).alias("entry_share")
+    )
+
+
 # DuckDB reference queries, built on the parse query of the dump-line table.
 
 FIELD_COMPLETENESS_SQL = PARSED_LINES_SQL + """
@@ -163,3 +203,36 @@ SELECT project, rank, page, views FROM (
         WHERE project IS NOT NULL AND page IS NOT NULL GROUP BY project, page)
 ) WHERE rank <= 5
 """
+
+PROJECT_PAGE_HOURS_SQL = PARSED_LINES_SQL + """
+SELECT strptime(regexp_extract(source_file, 'pageviews-(\\d{8}-\\d{2})', 1), '%Y%m%d-%H') AS hour, project, page,
+       CAST(coalesce(sum(views), 0) AS BIGINT) AS views
+FROM records WHERE project IS NOT NULL AND page IS NOT NULL GROUP BY ALL
+"""
+
+TRENDING_PAGES_SQL = f"""
+WITH totals AS ({PROJECT_PAGE_HOURS_SQL}),
+hours AS (SELECT hour, lag(hour) OVER (ORDER BY hour) AS previous_hour FROM (SELECT DISTINCT hour FROM totals)),
+gains AS (
+  SELECT h.hour, t.project, t.page, h.previous_hour, t.views, coalesce(p.views, 0) AS previous_views,
+         t.views - coalesce(p.views, 0) AS gain
+  FROM hours h JOIN totals t ON t.hour = h.hour
+  LEFT JOIN totals p ON p.hour = h.previous_hour AND p.project = t.project AND p.page = t.page
+  WHERE h.previous_hour IS NOT NULL
+)
+SELECT hour, rank, project, page, previous_hour, views, previous_views, gain FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY hour ORDER BY gain DESC, project, page) AS INTEGER) AS rank
+  FROM gains WHERE gain > 0
+) WHERE rank <= 10
+"""
+
+PAGE_TRAFFIC_REPORT_SQL = f"""
+WITH viewed AS (
+  SELECT page, CAST(coalesce(sum(views), 0) AS BIGINT) AS views FROM ({PARSED_LINES_SQL} SELECT page, views FROM records)
+  WHERE page IS NOT NULL AND page NOT IN ('other-search', 'other-empty', 'other-external', 'other-internal', 'other-other')
+  GROUP BY page
+), moves AS ({PAGE_FLOW_BALANCE_SQL})
+SELECT page, coalesce(views, 0), coalesce(inbound, 0), coalesce(entries, 0), coalesce(exits, 0),
+       CASE WHEN inbound <> 0 THEN CAST(entries AS DOUBLE) / inbound END AS entry_share
+FROM viewed FULL JOIN moves USING (page)
+"""

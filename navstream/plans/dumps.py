@@ -59,3 +59,11 @@ def top_pages_per_project(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return P.encode_messages(P.accepted_records(_lines(spark, folder), numbered=True))
+
+
+def trending_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.trending_pages(_records(spark, folder))
+
+
+def page_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.page_traffic_report(_records(spark, folder), read_table(spark, folder, "nav_edges"))

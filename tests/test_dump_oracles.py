@@ -24,6 +24,7 @@ RECORD_QUERIES = {
     "profile_top_pages": (prof.profile_top_pages, prof.PROFILE_TOP_PAGES_SQL),
     "project_hour_totals": (prof.project_hour_totals, prof.PROJECT_HOUR_TOTALS_SQL),
     "top_pages_per_project": (prof.top_pages_per_project, prof.TOP_PAGES_PER_PROJECT_SQL),
+    "trending_pages": (prof.trending_pages, prof.TRENDING_PAGES_SQL),
 }
 
 
@@ -41,3 +42,10 @@ def test_record_queries(spark, name, scale):
     folder = data_dir(scale)
     fn, sql = RECORD_QUERIES[name]
     same_rows(fn(P.accepted_records(read_table(spark, folder, "dump_lines"))), duck(folder, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_traffic_report(spark, scale):
+    folder = data_dir(scale)
+    records = P.accepted_records(read_table(spark, folder, "dump_lines"))
+    same_rows(prof.page_traffic_report(records, read_table(spark, folder, "nav_edges")), duck(folder, prof.PAGE_TRAFFIC_REPORT_SQL))
