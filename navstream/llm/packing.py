@@ -55,8 +55,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: int
         ids, end = token_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                found = ids.whole(text) + end
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), ids.whole(texts_of(batch))):
+                found += end
                 for at in range(0, len(found), 4 * length):
                     piece = found[at : at + 4 * length]
                     rows.append((doc_id, at // 4, len(piece) // 4, crc32(piece), len(found) // 4))

@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from navstream.llm.arrow import map_columns, texts_of
-from navstream.llm.tokens import StretchTable
+from navstream.llm.tokens import PieceTable
 
 #: White space as the tokenizer's split pattern sees it.
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
@@ -136,9 +136,10 @@ class PrefixCounter:
 
 
 @lru_cache(1)  # tasks of one worker process share it
-def prefix_steps(tokenizer_file: str) -> StretchTable:
-    """A table whose ``whole(text)`` is the steps of the text."""
-    return StretchTable(PrefixCounter(tokenizer_file).steps)
+def prefix_steps(tokenizer_file: str) -> PieceTable:
+    """A table whose ``whole(texts)`` gives the steps of each text."""
+    counter = PrefixCounter(tokenizer_file)
+    return PieceTable(lambda pieces: map(counter.steps, pieces))
 
 
 def count_prefixes(docs: DataFrame, tokenizer_file: str, budget: int, keep_steps: bool = False) -> DataFrame:
@@ -153,7 +154,7 @@ def count_prefixes(docs: DataFrame, tokenizer_file: str, budget: int, keep_steps
     def task(batches) -> Iterator[dict]:
         table = prefix_steps(tokenizer_file)
         for batch in batches:
-            kept = [table.whole(text) for text in texts_of(batch)]
+            kept = list(table.whole(texts_of(batch)))
             counts = [np.cumsum(np.frombuffer(steps, "i1"), dtype="i4") for steps in kept]
             yield {
                 "doc_id": batch.column("doc_id"),

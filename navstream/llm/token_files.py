@@ -111,7 +111,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def task(batches) -> Iterator[dict]:
         ids, end = token_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            found = [ids.whole(text) + end for text in texts_of(batch)]
+            found = [x + end for x in ids.whole(texts_of(batch))]
             yield {
                 "doc_id": batch.column("doc_id"),
                 "n_tokens": [len(x) // 4 for x in found],

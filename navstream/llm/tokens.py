@@ -1,81 +1,96 @@
-"""Token ids of whole texts, with each repeated stretch of text encoded once.
+"""Token ids of whole texts, with each repeated piece of text encoded once.
 
-A byte-level BPE tokenizer never merges across a space that follows a visible
-character, so a text can be cut there and the stretches encoded on their own.
-Most stretches are words seen before; looking them up is several times faster
-than encoding the whole text, and gives the same ids.
+A byte-level BPE tokenizer splits a text into words, numbers, punctuation and white space before it merges
+anything, so a text can be cut at such a place and the pieces encoded on their own.  Most pieces were seen
+before; looking them up is several times faster than encoding the whole text, and gives the same ids.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CUT = re.compile(r"(?<=\S) ")
-SPACE_AFTER_SPACE = re.compile(r"\s ")
-#: Stretches kept per worker process, twice at most, and the longest that is kept: about 200 MB in all.
-KEPT_STRETCHES = 400_000
-KEPT_WORDS = 300_000
+#: Every piece ends where the tokenizer always splits: after a word or a visible character and before white space,
+#: between a word and the punctuation after it, or after a lone line break.  U+001C to U+001F are white space to
+#: ``\s`` but not to the tokenizer.
+PIECE = re.compile(r" ?[^\W_]++(?![^ \n.,;:!?])|[.,;:!?]++(?![^ \n])|\n(?=\S)|[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
+#: Pieces kept per worker process, twice at most, and the longest that is kept: about 150 MB in all.
+KEPT_PIECES = 400_000
 KEPT_LENGTH = 64
-PUNCTUATION = ".,;:!?"
+#: Characters of text cut into pieces at a time, and new words encoded at a time.
+CUT_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1000
 
 
-def stretches(text: str) -> list[str]:
-    """``text`` cut at every space after a visible character; the spaces are left out."""
-    return CUT.split(text) if SPACE_AFTER_SPACE.search(text) else text.split(" ")
-
-
-class StretchTable(dict):
-    """What ``measure`` gives for a stretch and the space before it, kept for the next time.
+class PieceTable:
+    """What ``measure`` gives for each piece of text, kept for the next time.
 
     When the table is full, what was not asked for since it was last full is forgotten.
     """
 
-    def __init__(self, measure):
+    def __init__(self, measure: Callable[[list[str]], Iterable[bytes]]):
         self.measure = measure
-        self.word = lru_cache(KEPT_WORDS)(measure)
+        self.kept: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def __missing__(self, stretch: str) -> bytes:
-        value = self.older.get(stretch)
-        if value is None:
-            value = self.by_word(" " + stretch)
-        if len(stretch) <= KEPT_LENGTH:
-            if len(self) >= KEPT_STRETCHES:
-                self.older = dict(self)
-                self.clear()
-            self[stretch] = value
-        return value
-
-    def by_word(self, stretch: str) -> bytes:
-        """Measure a new stretch without the line break or punctuation that made it new.
-
-        The tokenizer always ends a piece between a letter and punctuation, and on both sides of a lone line break.
-        """
-        if len(stretch) > KEPT_LENGTH:
-            return self.measure(stretch)
-        if stretch.count("\n") == 1:
-            before, after = stretch.split("\n")
-            if before and after and not before[-1].isspace() and not after[0].isspace():
-                return self.by_word(before) + self.word("\n") + self.by_word(after)
-        bare = stretch.rstrip(PUNCTUATION)
-        if bare != stretch and bare[-1:].isalpha():
-            return self.word(bare) + self.word(stretch[len(bare) :])
-        return self.word(stretch)
-
-    def whole(self, text: str) -> bytes:
-        """The values of all stretches of ``text``, one after the other."""
-        parts = iter(stretches(text))
-        return self.measure(next(parts)) + b"".join(map(self.__getitem__, parts))
+    def whole(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """For each text, the values of its pieces one after the other."""
+        held, size = [], 0
+        for text in texts:
+            held.append(PIECE.findall(text))
+            size += len(text)
+            if size >= CUT_AT_ONCE:
+                yield from self._joined(held)
+                held, size = [], 0
+        yield from self._joined(held)
+
+    def _joined(self, texts: list[list[str]]) -> list[bytes]:
+        if len(self.kept) >= KEPT_PIECES:
+            self.older, self.kept = self.kept, {}
+        kept, older = self.kept, self.older
+        missing = set().union(*texts).difference(kept)
+        new = [piece for piece in missing if piece not in older]
+        kept.update((piece, older[piece]) for piece in missing.intersection(older))
+        kept.update(zip(new, self.measure(new)))
+        found = [b"".join(map(kept.__getitem__, pieces)) for pieces in texts]
+        for piece in new:
+            if len(piece) > KEPT_LENGTH:
+                del kept[piece]
+        return found
+
+
+class PieceEncoder:
+    """Encodes pieces to ids as little-endian unsigned 32-bit integers."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        if type(self.tokenizer.pre_tokenizer).__name__ != "ByteLevel" or self.tokenizer.normalizer is not None:
+            raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # Ġ stands for a space
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def __call__(self, pieces: list[str]) -> list[bytes]:
+        """Words with a space before them are encoded many at a time; a token with a space then starts the next word."""
+        found: dict[str, bytes] = {}
+        words = [piece for piece in pieces if piece[0] == " " and piece[1:].isalnum()]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            ids = self.ids("".join(some))
+            starts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
+            ids = ids.tobytes()
+            found.update(zip(some, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)]))))
+        return [found[piece] if piece in found else self.ids(piece).tobytes() for piece in pieces]
 
 
 @lru_cache(1)  # tasks of one worker process share it
-def token_ids(tokenizer_file: str) -> StretchTable:
-    """A table whose ``whole(text)`` is the text's ids as little-endian unsigned 32-bit integers."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    if type(tokenizer.pre_tokenizer).__name__ != "ByteLevel" or tokenizer.normalizer is not None:
-        raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
-    return StretchTable(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
+def token_ids(tokenizer_file: str) -> PieceTable:
+    """A table whose ``whole(texts)`` gives each text's ids as little-endian unsigned 32-bit integers."""
+    return PieceTable(PieceEncoder(tokenizer_file))

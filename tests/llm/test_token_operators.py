@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from navstream.llm import packing, prefix_counts, token_files
 from navstream.llm.jobs import tokenizer_file
-from navstream.llm.tokens import StretchTable, token_ids
+from navstream.llm.tokens import token_ids
 
 FILE = tokenizer_file()
 TOKENIZER = Tokenizer.from_file(FILE)
@@ -24,12 +24,12 @@ def ids_of(text: str | None) -> list[int]:
 
 
 def test_every_prefix_has_its_exact_count():
-    parts = [" ", "  ", "\n", "\t", "the", "'re", "'s", "'l", "é", "日本", "12", "...", "<|endoftext|>", "<|endof", "\x1c", " ", " word", "🙂", "-" * 70, "ed", "_"]
-    draw, steps, ids = random.Random(7), StretchTable(prefix_counts.PrefixCounter(FILE).steps), token_ids(FILE)
-    for _ in range(400):
-        text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
-        assert np.frombuffer(ids.whole(text), "<u4").tolist() == ids_of(text)
-        counts = np.cumsum(np.frombuffer(steps.whole(text), "i1")).tolist()
+    parts = [" ", "  ", "\n", "\t", "the", "'re", "'s", "'l", "é", "日本", "12", "...", "<|endoftext|>", "<|endof", "\x1c", " ", " word", "🙂", "-" * 70, "ed", "_", ".", "?!", ".\n", "\r\n", "²", "e\u0301"]
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(2000)]
+    for text, ids, steps in zip(texts, token_ids(FILE).whole(texts), prefix_counts.prefix_steps(FILE).whole(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == ids_of(text), repr(text)
+        counts = np.cumsum(np.frombuffer(steps, "i1")).tolist()
         assert counts == [len(ids_of(text[:i])) for i in range(1, len(text) + 1)], repr(text)
 
 
