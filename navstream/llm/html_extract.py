@@ -55,10 +55,12 @@ ARTICLE = frozenset(("article", "main"))
 
 
 class Element:
-    __slots__ = ("name", "path", "apart", "article", "holds_article", "parent", "names")
+    __slots__ = ("name", "path", "apart", "article", "holds_article", "parent", "names", "attributes", "inline", "same_inside")
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
-        self.name, self.parent = name, parent
+        self.name, self.parent, self.attributes = name, parent, attributes
+        self.inline = self if name in INLINE else parent and parent.inline  # the innermost open one that is a node
+        self.same_inside = 0  # open elements of the same name in an inline one that are not nodes
         self.names = " ".join(sorted(" ".join(map("".join, NAMES.findall(attributes))).lower().split())) if attributes else ""
         words = set(re.split(r"[^a-z]+", self.names)) if self.names else set()
         self.article = name in ARTICLE or "articlebody" in words or bool(parent and parent.article)
@@ -72,6 +74,13 @@ class Element:
             yield node
             node = node.parent
 
+    def open_inline(self, name: str) -> Element | None:
+        """The innermost inline element of that name around this one."""
+        found = self.inline
+        while found and found.name != name:
+            found = found.parent.inline
+        return found
+
 
 def blocks_of(html: str) -> list[tuple[Element, str]]:
     """The text blocks of a page in order, each with the element that holds it."""
@@ -95,21 +104,33 @@ def blocks_of(html: str) -> list[tuple[Element, str]]:
         if not name or name in EMPTY and name != "hr":
             continue
         if name in INLINE:
-            if not tag[4] or tag[2] or not Element(name, tag[4], node).apart:
-                continue
+            around = node.open_inline(name) if node.inline else None
+            if tag[2] and around and not around.same_inside:
+                end_block()
+                inside = [x for x in node.chain() if len(x.path) > len(around.path)]
+                node = around.parent
+                for x in reversed(inside):  # blocks still open in it go on after it
+                    node = Element(x.name, x.attributes, node)
+            elif tag[2] or not tag[4] or not Element(name, tag[4], node).apart:
+                if around:
+                    around.same_inside += -1 if tag[2] else 1
+            else:
+                end_block()
+                node = Element(name, tag[4], node)
+            continue
+        end_block()
         if tag[2]:
             found = next((x for x in node.chain() if x.name == name), None)
             if found and found is not top:
-                end_block()
                 node = found.parent
-            elif name not in INLINE:
-                end_block()
             continue
-        end_block()
         if name in EMPTY or name in ("html", "body"):
             continue
-        if node.name == name and name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") or node.name == "p":
-            node = node.parent  # these end where the next one starts
+        outer = node
+        while outer.name in INLINE:
+            outer = outer.parent
+        if outer.name == name and name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") or outer.name == "p":
+            node = outer.parent  # these end where the next one starts
         node = Element(name, tag[4], node)
         if name in ARTICLE and not any(x.apart for x in node.chain()):
             for outer in node.parent.chain():

@@ -21,6 +21,19 @@ def test_articles_without_what_surrounds_them(spark):
     assert html_extract.extract_articles(pages.limit(0)).count() == 0
 
 
+def test_text_after_an_inline_element_that_is_apart():
+    """Made-up pages: only what such an element holds is left out."""
+    pages = {
+        '<div><span class="share">Share</span><p>Story</p></div>': "Story",
+        '<p>See <a class="related">this</a> for details</p><p>More</p>': "See for details More",
+        '<div><span class="ad">Buy <span>one</span> now</span>Story</div>': "Story",
+        '<div><article><a class="ad"><div>Buy</a></div><p>Story</p></article></div>': "Story",
+        '<p>One <span class="ad">Buy<p>Two': "One Two",
+        '<div>One <b>two</b> <i class="x">three</i></span> four</div>': "One two three four",
+    }
+    assert {html: html_extract.article_of(html, frozenset()) for html in pages} == pages
+
+
 def test_repeated_branches_of_a_site_are_removed(spark):
     """No element here says what it is; only repetition over the site tells."""
     html = "<body><div class=x1>Buy one get one</div><div class=x2><p>Story {0} of {0}</p><p>More on {0}</p></div><div class=x3>Write to us</div></body>"
