@@ -13,7 +13,7 @@ Only counts by path and hash are shuffled to build the tree, so a host may hold
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -51,21 +51,27 @@ APART_WORDS = frozenset(
     "notices notification paywall popup promo related respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Those that never lie around the article of a page.
+NEVER_AROUND = frozenset("nav footer aside header dialog menu button".split())
+NEVER_AROUND_WORDS = frozenset("comment comments commentlist disqus related respond".split())
+#: Names that say what else a page has, such as has-sidebar.
+OTHER_PARTS = re.compile(r"(?<!\S)(?:has|have|with|without|no)[-_]\S*")
 ARTICLE = frozenset(("article", "main"))
 
 
 class Element:
-    __slots__ = ("name", "path", "apart", "article", "holds_article", "parent", "names", "attributes", "inline", "same_inside")
+    __slots__ = ("name", "path", "apart", "article", "around_article", "holds_main", "branch", "parent", "names", "attributes", "inline", "same_inside")
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
         self.name, self.parent, self.attributes = name, parent, attributes
         self.inline = self if name in INLINE else parent and parent.inline  # the innermost open one that is a node
         self.same_inside = 0  # open elements of the same name in an inline one that are not nodes
         self.names = " ".join(sorted(" ".join(map("".join, NAMES.findall(attributes))).lower().split())) if attributes else ""
-        words = set(re.split(r"[^a-z]+", self.names)) if self.names else set()
+        words = set(re.split(r"[^a-z]+", OTHER_PARTS.sub("", self.names))) if self.names else set()
         self.article = name in ARTICLE or "articlebody" in words or bool(parent and parent.article)
         self.apart = name in APART or bool(words & APART_WORDS) or name == "header" and not self.article
-        self.holds_article = False
+        self.branch = self if self.apart else parent and parent.branch  # the innermost one that is apart
+        self.around_article = self.holds_main = False
         self.path = (parent.path + "/" if parent else "") + name + ("." + self.names if self.names else "")
 
     def chain(self) -> Iterator[Element]:
@@ -74,6 +80,10 @@ class Element:
             yield node
             node = node.parent
 
+    def may_be_around(self) -> bool:
+        """Whether an element that is apart can be part of the page's layout, with the article in it."""
+        return self.name not in NEVER_AROUND and NEVER_AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", OTHER_PARTS.sub("", self.names)))
+
     def open_inline(self, name: str) -> Element | None:
         """The innermost inline element of that name around this one."""
         found = self.inline
@@ -82,6 +92,27 @@ class Element:
         return found
 
 
+def mark_layout(blocks: list[tuple[Element, str]]) -> None:
+    """Find the elements that are apart by name, but lie around the article of the page, as in ``<form id="aspnetForm">``.
+
+    Such an element holds the main part, or more text in articles than the page shows outside it.  The teasers of a
+    sidebar are shorter than the story beside them.
+    """
+    own, held = Counter(), Counter()  # by element that is apart: text in no other one inside it, text of articles
+    for node, text in blocks:
+        own[node.branch] += len(text)
+        branch = node.branch if node.article else None
+        while branch:
+            held[branch] += len(text)
+            branch = branch.parent.branch
+    outside = {None: own[None]}  # text that is seen if all inside the element is not
+    for branch in sorted(held, key=lambda x: len(x.path)):  # outer ones first
+        seen = outside.get(branch.parent.branch)
+        if seen is not None and branch.may_be_around() and (branch.holds_main or held[branch] > seen):
+            branch.around_article = True
+            outside[branch] = seen + own[branch]
+
+
 def blocks_of(html: str) -> list[tuple[Element, str]]:
     """The text blocks of a page in order, each with the element that holds it."""
     top = node = Element("html", "", None)
@@ -132,11 +163,12 @@ def blocks_of(html: str) -> list[tuple[Element, str]]:
         if outer.name == name and name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") or outer.name == "p":
             node = outer.parent  # these end where the next one starts
         node = Element(name, tag[4], node)
-        if name in ARTICLE and not any(x.apart for x in node.chain()):
-            for outer in node.parent.chain():
-                outer.holds_article = True
+        if name == "main" and node.branch:
+            for outer in node.chain():
+                outer.holds_main = True
     text.append(html[at:])
     end_block()
+    mark_layout(blocks)
     return blocks
 
 
@@ -145,7 +177,7 @@ def article_of(html: str, low: frozenset[str]) -> str:
     kept, in_article = [], False
     for node, text in blocks_of(html):
         chain = list(node.chain())
-        if any(x.apart and not x.holds_article for x in chain) or low and any(x.path in low for x in chain):
+        if any(x.apart and not x.around_article for x in chain) or low and any(x.path in low for x in chain):
             continue
         in_article |= node.article
         kept.append((node.article, text))

@@ -34,6 +34,24 @@ def test_text_after_an_inline_element_that_is_apart():
     assert {html: html_extract.article_of(html, frozenset()) for html in pages} == pages
 
 
+def test_articles_in_a_layout_that_names_other_parts():
+    """Made-up pages: the layout around the article stays, while articles in comments and sidebars go."""
+    article = "<article><p>A long story</p></article>"
+    beside = '<aside><article>Aside</article></aside><div class="comments"><article>A comment that is far longer than the story</article></div>'
+    layouts = [
+        '<div class="layout has-sidebar">{}</div>',
+        '<div class="layout sidebar-right">{}</div>',
+        '<form id="aspnetForm"><nav>Menu</nav><div class="sidebar-layout">{}</div></form>',
+        '<main class="with-sidebar">{}</main>',
+        '<main class="sidebar-right">{}</main>',
+        '<div class="sidebar"><article>Teaser</article></div>{}',
+    ]
+    for layout in layouts:
+        assert html_extract.article_of(layout.format(article + beside), frozenset()) == "A long story", layout
+    page = f'<div>A story outside of any article</div><div class="sidebar"><article>Teaser</article></div>{beside}'
+    assert html_extract.article_of(page, frozenset()) == "A story outside of any article"
+
+
 def test_repeated_branches_of_a_site_are_removed(spark):
     """No element here says what it is; only repetition over the site tells."""
     html = "<body><div class=x1>Buy one get one</div><div class=x2><p>Story {0} of {0}</p><p>More on {0}</p></div><div class=x3>Write to us</div></body>"
