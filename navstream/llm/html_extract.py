@@ -31,7 +31,8 @@ BROADCAST_PATHS = 200_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|svg|math|head|textarea|select|object)\b(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|math)(?=[\s/])(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # these are empty
+    r"|<(script|style|template|noscript|iframe|svg|math|title|textarea|select|object)(?=[\s/>])(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
@@ -155,7 +156,7 @@ def blocks_of(html: str) -> list[tuple[Element, str]]:
             if found and found is not top:
                 node = found.parent
             continue
-        if name in EMPTY or name in ("html", "body"):
+        if name in EMPTY or name in ("html", "head", "body"):  # a head has no text but its title, and may be left open
             continue
         outer = node
         while outer.name in INLINE:

@@ -52,6 +52,18 @@ def test_articles_in_a_layout_that_names_other_parts():
     assert html_extract.article_of(page, frozenset()) == "A story outside of any article"
 
 
+def test_open_heads_and_empty_drawings():
+    """Made-up pages: neither an unclosed head nor a self-closed drawing takes the text after it along."""
+    pages = [
+        "<head><title>T</title><body><p>Story</p>",
+        "<head><meta charset=utf-8><title>T</title><script>'<p>no</p>'</script><p>Story</p>",
+        "<html><head><title>T</title></head><body><p>Story</p>",
+        '<p><svg class="x"/>Story</p><svg><text>no</text></svg>',
+        "<p><math/>Story</p>",
+    ]
+    assert [html_extract.article_of(html, frozenset()) for html in pages] == ["Story"] * len(pages)
+
+
 def test_repeated_branches_of_a_site_are_removed(spark):
     """No element here says what it is; only repetition over the site tells."""
     html = "<body><div class=x1>Buy one get one</div><div class=x2><p>Story {0} of {0}</p><p>More on {0}</p></div><div class=x3>Write to us</div></body>"
