@@ -4,7 +4,7 @@ Pages of one host share a template.  Their elements are merged by style path, th
 with their classes and ids, and each path is given an importance from 0 to 1: how evenly the pages that have it
 differ there, in presentation (the elements below it) or in content (the text below it), as entropy relative to
 the most that so many pages can have.  Menus and notices repeat from page to page and score low; an article scores
-high.  Branches of low importance are removed from each page, as are elements that name themselves as something
+high.  Copies of a page count once, as they would make an article look like a part of the template.  Branches of low importance are removed from each page, as are elements that name themselves as something
 other than the article, which also covers hosts of a few pages.
 
 Only counts by path and hash are shuffled to build the tree, so a host may hold any share of the pages.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -185,29 +185,35 @@ def article_of(html: str, low: frozenset[str]) -> str:
     return " ".join(text for article, text in kept if article or not in_article)
 
 
+def _hash(parts: Iterable[str]) -> int:
+    return xxh64_intdigest("\n".join(parts)) - (1 << 63)
+
+
 def site_tree(pages: DataFrame) -> DataFrame:
-    """``host``, ``path``, ``n_pages`` and ``importance`` of every style path, from ``host`` and ``html``."""
+    """``host``, ``path``, ``n_pages`` and ``importance`` of every style path, from ``host`` and ``html``.
+
+    Pages of a host with the same blocks count as one.
+    """
 
     def task(batches) -> Iterator[dict]:
         for batch in batches:
-            out = {"host": [], "path": [], "kind": [], "value": []}
-            for host, html in zip(batch.column("host").to_pylist(), texts_of(batch, "html")):
-                below, content = defaultdict(set), defaultdict(list)
-                for node, text in blocks_of(html):
+            out = {"host": batch.column("host"), "page": [], "paths": []}
+            for html in texts_of(batch, "html"):
+                below, content, blocks = defaultdict(set), defaultdict(list), blocks_of(html)
+                out["page"].append(_hash(f"{node.path}\t{text}" for node, text in blocks))
+                for node, text in blocks:
                     child = ""
                     for outer in node.chain():
                         below[outer.path].add(child)
                         content[outer.path].append(text)
                         child = outer.path
-                for path in below:
-                    for kind, value in (("presentation", sorted(below[path])), ("content", content[path])):
-                        out["host"].append(host)
-                        out["path"].append(path)
-                        out["kind"].append(kind)
-                        out["value"].append(xxh64_intdigest("\n".join(value)) - (1 << 63))
+                out["paths"].append([(path, _hash(sorted(below[path])), _hash(content[path])) for path in below])
             yield out
 
-    values = map_columns(pages.select("host", "html"), "host string, path string, kind string, value bigint", task)
+    ddl = "host string, page bigint, paths array<struct<path: string, presentation: bigint, content: bigint>>"
+    distinct = map_columns(pages.select("host", "html"), ddl, task).dropDuplicates(["host", "page"])
+    paths = distinct.select("host", F.inline("paths"))
+    values = paths.select("host", "path", F.explode(F.create_map(F.lit("presentation"), "presentation", F.lit("content"), "content")).alias("kind", "value"))
     counts = values.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
     n_pages, spread = F.sum("n"), F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
     kinds = counts.groupBy("host", "path", "kind").agg(

@@ -71,6 +71,13 @@ def test_repeated_branches_of_a_site_are_removed(spark):
     assert {r.page_id: r.text for r in html_extract.extract_articles(pages).collect()} == {i: f"Story {i} of {i} More on {i}" for i in range(20)}
 
 
+def test_copies_of_pages_are_no_template(spark):
+    """Ten made-up stories in ten copies each: the stories stay, what repeats around them goes."""
+    html = "<body><div class=x1>Buy one get one</div><div class=x2><p>Story {0} of {0}</p></div></body>"
+    pages = spark.createDataFrame([(i, "https://c.example/p", html.format(i % 10)) for i in range(100)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in html_extract.extract_articles(pages).collect()} == {i: f"Story {i % 10} of {i % 10}" for i in range(100)}
+
+
 def test_recall_of_vector_search(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(12, 16))
