@@ -1,7 +1,7 @@
 """Finding licence paragraphs in documents and naming their licence family.
 
 A multinomial logistic regression over sparse word n-grams (single words and pairs) predicts the family of each
-paragraph that holds a licence word.  It is trained on short notices of each family and on sentences that only mention
+paragraph that holds a licence word or two neighbouring words typical of a notice.  It is trained on short notices of each family and on sentences that only mention
 such words, each also with words left out.  A prediction counts if its probability is at least what notices with more
 words left out get, and if a notice of that family is largely contained in the paragraph; otherwise the family is
 ``unknown``.
@@ -12,15 +12,17 @@ Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-#: A paragraph without any of these is not about a licence.
-CUES = r"(?i)licen[cs]e|copyright|\(c\) \d|©|rights reserved|public domain|creative commons|warrant(y|ies)|redistribut|\bSPDX\b"
+#: A paragraph with any of these is about a licence, though perhaps of no known family.
+CUES = r"(?i)licen[cs]e|copyright|\(c\)\s+\d|©|rights\s+reserved|public\s+domain|creative\s+commons|warrant(y|ies)|redistribut|\bSPDX\b"
 #: Usual notices of each family.
 NOTICES = {
     "all-rights-reserved": ["All rights reserved.", "Copyright (c) the authors. All rights reserved.", "No part of this work may be reproduced without permission. All rights reserved."],
@@ -73,6 +75,8 @@ NOTICES = {
 LEAST_SIMILARITY = 0.5
 #: Share of altered notices that may fall below the probability that a prediction needs.
 MISSED_SHARE = 0.02
+#: Longer lines are not wrapped: each is a paragraph.
+WRAPPED_CHARACTERS = 120
 
 
 def grams_of(text: Column) -> Column:
@@ -129,19 +133,50 @@ def _similarity(grams: Column, family: Column) -> Column:
     return F.array_max(shares)
 
 
+def _typical_pairs() -> str:
+    """A pattern for neighbouring words of the notices, other than everyday ones and numbers."""
+    everyday, following = set(StopWordsRemover.loadDefaultStopWords("english")), defaultdict(set)
+    for text in (text for family, texts in NOTICES.items() if family != UNKNOWN for text in texts):
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        for first, second in zip(words, words[1:]):
+            if not {first, second} & everyday and not (first + second).isdigit():
+                following[first].add(second)
+    return r"(?i)\b(?:" + "|".join(rf"{first}\W+(?:{'|'.join(sorted(following[first]))})" for first in sorted(following)) + r")\b"
+
+
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``paragraph`` and ``text`` of the paragraphs of ``docs``, with wrapped lines joined by a space.
+
+    A line goes on in the next one if neither is blank or long, and the next one's first word would have made it about
+    as long as the next one is.
+    """
+    lines = docs.select("doc_id", F.explode(F.array(F.split("text", r"\R"))).alias("lines"))
+
+    def with_break(line: Column, i: Column) -> Column:
+        before = F.get("lines", i - 1)
+        filled = F.length(before) + 1 + F.length(F.regexp_extract(line, r"^\s*\S+", 0))
+        short = F.greatest(F.length(before), F.length(line)) <= WRAPPED_CHARACTERS
+        wrapped = (i > 0) & short & (F.trim(before) != "") & (F.trim(line) != "") & (4 * filled > 3 * F.length(line))
+        return F.concat(F.when(wrapped, " ").when(i > 0, "\n").otherwise(""), line)
+
+    joined = F.array_join(F.transform("lines", with_break), "")
+    return lines.select("doc_id", F.posexplode(F.split(joined, "\n")).alias("paragraph", "text"))
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
     """The licence paragraphs of all documents.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  A paragraph is a line of the text.  Returns for each one with a
-    licence word ``doc_id``, ``paragraph`` (its number from 0), ``text``, ``family``, ``probability`` and ``similarity`` to the
-    nearest notice of the predicted family.  Null and empty texts have no paragraphs; repeated rows give repeated results.
+    Takes ``doc_id`` and ``text``; other columns are ignored.  A paragraph is a line of the text, or several if it is wrapped.
+    Returns for each one that has a licence word or is a notice of a known family ``doc_id``, ``paragraph`` (its number from 0,
+    where blank lines count), ``text``, ``family``, ``probability`` and ``similarity`` to the nearest notice of the predicted
+    family.  Null and empty texts have no paragraphs; repeated rows give repeated results.
     """
     model = LicenceModel(docs.sparkSession)
-    about = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("text").rlike(CUES))
-    lines = about.select("doc_id", F.posexplode(F.split("text", r"\R")).alias("paragraph", "text"))
-    lines = lines.where(F.col("text").rlike(CUES))
+    cue = F.col("text").rlike(CUES)
+    about = cue | F.col("text").rlike(_typical_pairs())
+    lines = _paragraphs(docs.select(F.col("doc_id").cast("bigint"), "text").where(about)).where(about)
     found = lines.withColumn("p", model.prediction(F.col("text")))
     found = found.withColumn("similarity", _similarity(grams_of(F.col("text")), F.col("p.family")))
     sure = (F.col("p.probability") >= model.least_probability) & (F.col("similarity") >= LEAST_SIMILARITY)
     family = F.when(sure, F.col("p.family")).otherwise(UNKNOWN).alias("family")
-    return found.select("doc_id", "paragraph", "text", family, "p.probability", "similarity")
+    return found.where(cue | sure).select("doc_id", "paragraph", "text", family, "p.probability", "similarity")
