@@ -88,7 +88,7 @@ def _clusters(vectors: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null, or the text has no letter, teach nothing.
 
-    Document frequencies come from all rows, centroids from about ``FIT_TEXTS`` rows of each language.
+    Document frequencies come from all rows, centroids from about ``FIT_TEXTS`` different texts of each language, and one at least.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
 
@@ -121,10 +121,12 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         return pa.table({"lang": [lang] * len(centroids), "centroid": list(centroids), "least": [least] * len(centroids)}, schema)
 
     schema = pa.schema({"lang": pa.string(), "centroid": pa.list_(pa.float32()), "least": pa.list_(pa.float64())})
-    sizes = labelled.groupBy("lang").agg((F.lit(FIT_TEXTS) / F.count("*")).alias("share"))
+    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    share = F.lit(FIT_TEXTS) / F.approx_count_distinct("text", 0.02)
+    sizes = usable.groupBy("lang").agg(F.greatest(share, F.min(draw)).alias("share"))
     # there is one size per language; copies of a text count once, however many they are
-    sample = labelled.join(F.broadcast(sizes), "lang").where(draw < F.col("share")).select("lang", "text").distinct()
+    sample = usable.join(F.broadcast(sizes), "lang").where(draw <= F.col("share")).select("lang", "text").distinct()
     fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, centroid array<float>, least array<double>")
     rows = fitted.orderBy("lang").collect()  # CENTROIDS rows per language
     if not rows:
