@@ -3,8 +3,8 @@
 A text becomes a vector of its letter trigrams (three bytes of lower-case UTF-8), hashed to a fixed number of
 features, weighted by TF-IDF and scaled to length one.  Each language has several centroids, found by
 clustering labelled texts, so a language may have unlike kinds of text.  A text gets the language of the
-centroid with the largest cosine.  It is rejected if it is further from that centroid than labelled texts of
-about its length are.
+centroid with the largest cosine.  It is rejected if it is further from that centroid than nearly all labelled
+texts of that language and about its length are, measured on texts that the centroids were not fitted to.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ FEATURES = 1 << 14
 CENTROIDS = 4
 #: Labelled texts per language, about, that centroids are fitted to; document frequencies use all.
 FIT_TEXTS = 1000
-#: A text is rejected below this share of the least cosine among fitted texts of about its length.
-REJECTION_MARGIN = 0.2
+#: A text is rejected below this share of the cosine that all but ``MISSED_SHARE`` of held-out texts of its language reach.
+REJECTION_MARGIN = 0.8
+MISSED_SHARE = 0.01
+#: With so many held-out texts the margin is halved, with fewer it is lower still.
+FEW_TEXTS = 10
 LENGTH_CLASSES = 16
 #: ASCII other than letters becomes a space.
 LETTER_BYTES = bytes(x if x > 127 or chr(x).isalpha() else 32 for x in range(256))
@@ -50,7 +53,7 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray  # one row per centroid, of length one
     idf: np.ndarray
-    least: np.ndarray  # by length class: the cosine below which a text is rejected
+    least: np.ndarray  # by centroid and length class: the cosine below which a text is rejected
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         found, counts = trigrams(text)
@@ -65,7 +68,7 @@ class LanguageModel:
         cosines = self.centroids[:, found] @ weights
         best = int(np.argmax(cosines))
         cosine = min(1.0, max(0.0, float(cosines[best])))
-        return self.languages[best], cosine, bool(cosine < self.least[length_class(len(found))])
+        return self.languages[best], cosine, bool(cosine < self.least[best, length_class(len(found))])
 
 
 def length_class(n_features: int) -> int:
@@ -85,6 +88,25 @@ def _clusters(vectors: np.ndarray) -> np.ndarray:
     return centroids
 
 
+def _least_cosines(texts: list[str], vectors: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """By length class, the cosine below which a text is not in the language of ``texts``; NaN if they are too few to tell.
+
+    Every fourth text is held out, and cut to several lengths.
+    """
+    held = np.arange(len(texts)) % 4 == 1
+    if not held.any():
+        return np.full(LENGTH_CLASSES, np.nan)
+    centroids, cosines = _clusters(vectors[~held]), [[] for _ in range(LENGTH_CLASSES)]
+    for i in np.flatnonzero(held).tolist():
+        cuts = {texts[i][: 1 << bits] for bits in range(2, 13)} | {texts[i]}
+        for features, weights in map(model.vector, filter(has_letter, cuts)):
+            cosines[length_class(len(features))].append((centroids[:, features] @ weights).max())
+    least, margin = np.zeros(LENGTH_CLASSES), REJECTION_MARGIN * held.sum() / (held.sum() + FEW_TEXTS)
+    for size, found in enumerate(cosines):
+        least[size] = margin * np.quantile(found, MISSED_SHARE) if found else least[size - 1] if size else 0.0
+    return np.minimum.accumulate(least[::-1])[::-1]  # no stricter for shorter texts
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null, or the text has no letter, teach nothing.
 
@@ -105,18 +127,16 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     for feature, n in counted.collect():  # one row per feature
         texts_with[feature] = n
     idf = np.log((1 + texts_with[-1]) / (1 + texts_with[:-1])) + 1
-    blank = LanguageModel([], np.zeros((0, FEATURES), "f4"), idf, np.zeros(LENGTH_CLASSES))
+    blank = LanguageModel([], np.zeros((0, FEATURES), "f4"), idf, np.zeros((0, LENGTH_CLASSES)))
 
     def fit(texts: pa.Table) -> pa.Table:
-        found = [blank.vector(text) for text in texts.column("text").to_pylist() if has_letter(text)]
+        usable = sorted(filter(has_letter, texts.column("text").to_pylist()))
+        found = [blank.vector(text) for text in usable]
         vectors = np.zeros((len(found), FEATURES), "f4")
         for row, (features, weights) in zip(vectors, found):
             row[features] = weights
         centroids = _clusters(vectors) if found else vectors
-        least = np.ones(LENGTH_CLASSES)
-        for (features, _), cosine in zip(found, (vectors @ centroids.T).max(axis=1) if found else ()):
-            size = length_class(len(features))
-            least[size] = min(least[size], cosine)
+        least = _least_cosines(usable, vectors, blank)
         lang = texts.column("lang")[0].as_py()
         return pa.table({"lang": [lang] * len(centroids), "centroid": list(centroids), "least": [least] * len(centroids)}, schema)
 
@@ -131,8 +151,9 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     rows = fitted.orderBy("lang").collect()  # CENTROIDS rows per language
     if not rows:
         return blank
-    least = np.minimum.accumulate(np.min([r.least for r in rows], axis=0)[::-1])[::-1]  # no stricter for shorter texts
-    return LanguageModel([r.lang for r in rows], np.array([r.centroid for r in rows], "f4"), idf, REJECTION_MARGIN * least)
+    least = np.array([r.least for r in rows])
+    least = np.nan_to_num(np.where(np.isnan(least), np.fmin.reduce(least), least))  # a single text has the limits of other languages
+    return LanguageModel([r.lang for r in rows], np.array([r.centroid for r in rows], "f4"), idf, least)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
