@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navstream.llm import class_model, decontamination, html_extract, language_id, licences, nearest, packing, prefix_counts, simhash, token_files
+from navstream.llm import (
+    alignment,
+    class_model,
+    decontamination,
+    html_extract,
+    language_id,
+    licences,
+    nearest,
+    packing,
+    prefix_counts,
+    quality_votes,
+    simhash,
+    token_files,
+    whitening,
+)
 from navstream.sources.tables import read_table
 from navstream.sources.workspace import new_run_folder
 
@@ -95,3 +109,22 @@ def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def licence_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in all documents, with the licence family of each."""
     return licences.find_licences(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in uncorrelated components of unit variance."""
+    vectors = whitening.usable_vectors(read_table(spark, folder, "embeddings"))
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
+
+
+def judged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document by the votes of simple rules, and whether to keep it."""
+    return quality_votes.judge_texts(read_table(spark, folder, "documents")).drop("votes")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its matches are in the corpus."""
+    path = new_run_folder(spark, "aligned-tokens")
+    docs = read_table(spark, folder, "documents")
+    alignment.align_texts(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model")).write.parquet(path)
+    return alignment.rate_links(spark.read.parquet(path))
