@@ -68,3 +68,17 @@ def backfill_then_stream(spark: SparkSession, folder: str) -> DataFrame:
         topic_path=table_glob(folder, "topic_messages"),
     )
     return W.read_session_table(spark, table).select(*W.SESSION_COLUMNS)
+
+
+def resume_after_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed sessions from the stored raw table, and stream only the messages that it does not hold yet."""
+    run = new_run_folder(spark, "resume")
+    table = os.path.join(run, "session_table")
+    live.resume_after_backfill(
+        spark,
+        raw_table=table_path(folder, "staged_pageviews"),
+        session_table=table,
+        checkpoint_root=os.path.join(run, "checkpoints"),
+        topic_path=table_glob(folder, "topic_messages"),
+    )
+    return W.read_session_table(spark, table).select(*W.SESSION_COLUMNS)

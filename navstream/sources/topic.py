@@ -49,21 +49,25 @@ def _from_offsets(start: Start) -> Column:
 
 
 def first_offsets(spark: SparkSession, path: str, start: Start, memo: str) -> Start:
-    """``start`` for a stream of a Parquet-backed topic, with "latest" fixed to the offsets at its first run.
+    """The starting offsets of a stream of a Parquet-backed topic at its first run; "latest" stands for the topic's end then.
 
-    The offsets are kept in the folder ``memo``, so a restarted stream goes on from its checkpoint and misses nothing
-    that arrived in between.
+    They are kept in the folder ``memo``, as a broker's stream keeps its own in the checkpoint.  A restarted stream goes
+    on from its checkpoint and misses nothing that arrived in between, whatever ``start`` it is given.
     """
-    if start != "latest":
-        return start
     try:
-        ends = spark.read.parquet(memo)
+        kept = spark.read.parquet(memo)
     except AnalysisException:
-        stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-        stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next")).coalesce(1).write.parquet(memo)
-        ends = spark.read.parquet(memo)
+        if start == "latest":
+            stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+            offsets = stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next"))
+        else:  # partitions that are not named start at their first message
+            named = {} if start == "earliest" else start
+            given = [(topic, part, offset) for topic, parts in named.items() for part, offset in parts.items()]
+            offsets = spark.createDataFrame(given, "topic string, partition int, next bigint")
+        offsets.coalesce(1).write.mode("overwrite").parquet(memo)
+        kept = spark.read.parquet(memo)
     fixed: dict[str, dict[int, int]] = {}
-    for row in ends.collect():  # one row per topic partition
+    for row in kept.collect():  # one row per topic partition
         fixed.setdefault(row.topic, {})[row.partition] = row.next
     return fixed
 

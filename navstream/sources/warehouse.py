@@ -3,13 +3,16 @@
 Each load writes its own ``batch_key`` partition.  A retried batch rewrites
 only its own partition (dynamic partition overwrite), so a retry never
 duplicates rows, and loads from different writers never touch each other's
-rows.  File loads append to ``file``; the seed backfill owns ``seed``.
+rows.  File loads append to ``file``; the seed backfill owns ``seed``; the session
+stream merges its own batches (see :mod:`navstream.streaming.merging`).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RAW_SCHEMA = (
@@ -25,6 +28,9 @@ SESSION_COLUMNS = (
     "project", "session_start", "session_end", "events", "total_views", "total_bytes", "loaded_at", "origin"
 )
 
+#: What is kept of the merges of a stream's small batches.
+MERGE_SCHEMA = "stream STRING, number BIGINT, up_to BIGINT, open STRING, live ARRAY<STRING>"
+
 FILE_BATCH = "file"
 SEED_BATCH = "seed"
 
@@ -70,8 +76,47 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
+@dataclass
+class Merged:
+    """The last merge of a stream: its number, its last batch, and the partitions that hold its sessions."""
+
+    number: int = 0
+    up_to: int = -1
+    open: str | None = None
+    live: list[str] = field(default_factory=list)
+
+
+def merge_table(session_table: str) -> str:
+    return session_table.rstrip("/") + "_merges"
+
+
+def last_merges(spark: SparkSession, session_table: str) -> dict[str, Merged]:
+    """The last merge of every stream into the table."""
+    try:
+        rows = spark.read.parquet(merge_table(session_table)).collect()  # two for each stream at most
+    except AnalysisException:
+        return {}
+    return {r.stream: Merged(r.number, r.up_to, r.open, r.live) for r in sorted(rows, key=lambda r: r.number)}
+
+
+def _current(merges: dict[str, Merged]) -> Column:
+    """Rows that count: no batch that was merged since, and no merge that was replaced or never finished."""
+    live = [name for merged in merges.values() for name in merged.live]
+    shown = ~F.col("batch_key").startswith("merged-") | F.col("batch_key").isin(live)
+    for stream, merged in merges.items():
+        in_slot = F.col("batch_key").startswith(f"stream-{stream}-")
+        shown = shown & ~(in_slot & F.coalesce(F.col("batch_id") <= merged.up_to, F.lit(False)))
+    return shown
+
+
+def read_session_batches(spark: SparkSession, session_table: str) -> DataFrame:
+    """The session table with each session once, ``batch_key`` and ``batch_id``, the stream batch that wrote it."""
+    table = spark.read.schema(f"{SESSION_SCHEMA}, batch_id BIGINT").parquet(session_table)
+    return table.where(_current(last_merges(spark, session_table)))
+
+
 def read_session_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SESSION_SCHEMA).parquet(path)
+    return read_session_batches(spark, path).drop("batch_id")
 
 
 def append_batch(rows: DataFrame, path: str, batch_key: str) -> None:

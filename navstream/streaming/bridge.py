@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navstream.operators.messages import unwrap_records
@@ -22,11 +22,16 @@ from navstream.streaming.sessions import checkpoint_label
 STATS_SCHEMA = "messages BIGINT, staged BIGINT, skipped BIGINT"
 
 
+def topic_source(topic: Column) -> Column:
+    """How the raw table names a topic as the source of a row."""
+    return F.concat(F.lit("kafka:"), topic)
+
+
 def stage_messages(messages: DataFrame) -> DataFrame:
     """Raw-table rows for messages carrying a JSON object: source ``kafka:<topic>``, offset, partition."""
     return unwrap_records(messages).select(
         F.col("record").alias("raw"),
-        F.concat(F.lit("kafka:"), F.col("topic")).alias("source_file"),
+        topic_source(F.col("topic")).alias("source_file"),
         F.col("offset").alias("line_number"),
         F.current_timestamp().alias("ingested_at"),
         F.col("partition").alias("source_partition"),

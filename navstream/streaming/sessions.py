@@ -2,10 +2,9 @@
 
 The stream cleans topic events, drops rows behind a watermark, groups gap
 sessions per project with Spark's session windows and appends each session
-once it closes.  Every micro-batch replaces its own ``batch_key`` partition
-(named from the checkpoint and the batch id), so a retried batch rewrites
-its rows instead of adding them again, and a restart from the checkpoint
-resumes where the last committed batch ended.
+once it closes.  A retried micro-batch rewrites its rows instead of adding them
+again, small batches are merged (see :mod:`navstream.streaming.merging`), and a
+restart from the checkpoint resumes where the last committed batch ended.
 """
 
 from __future__ import annotations
@@ -22,7 +21,8 @@ from navstream.functions.time import MICROS_PER_MINUTE, floor_to, plus_minutes
 from navstream.operators.messages import clean_events
 from navstream.operators.raw import seed_sessions
 from navstream.sources import warehouse as W
-from navstream.sources.topic import Start, first_offsets, stream_topic
+from navstream.sources.topic import EARLIEST, Start, first_offsets, stream_topic
+from navstream.streaming.merging import SLOTS, SessionWrites
 
 STREAM_ORIGIN = "stream"
 
@@ -67,15 +67,18 @@ def stream_sessions(
     watermark_minutes: int = 15,
     max_per_trigger: int | None = None,
     available_now: bool = True,
+    merge_every: int = SLOTS,
 ) -> None:
     """Run the session stream into ``session_table`` until the topic is drained (or forever).
 
     With ``available_now`` the query processes what the topic holds and
     stops; otherwise it keeps running as new messages arrive.  Sessions still
-    open when input stops are not written.
+    open when input stops are not written.  ``start`` holds for the first run
+    with this checkpoint; later runs go on where the one before stopped.  The
+    sessions of every ``merge_every`` batches are merged into one partition.
     """
     W.ensure_session_table(spark, session_table)
-    label = checkpoint_label(checkpoint)
+    writes = SessionWrites(spark, session_table, checkpoint_label(checkpoint), merge_every)
     if kafka is None:
         start = first_offsets(spark, topic_path, start, f"{checkpoint.rstrip('/')}_start")
     events = clean_events(stream_topic(spark, topic_path, kafka, start, max_per_trigger))
@@ -88,7 +91,7 @@ def stream_sessions(
         rows = W.stamp_sessions(batch, STREAM_ORIGIN).persist()
         try:
             if not rows.isEmpty():
-                W.replace_batch(rows, session_table, f"stream-{label}-{batch_id:012d}")
+                writes.write(rows, batch_id)
         finally:
             rows.unpersist()
 
@@ -224,6 +227,45 @@ def backfill_then_stream(
     return checkpoint
 
 
+def offsets_after_loads(raw_rows: DataFrame, partitions: int = 0) -> dict[str, dict[int, int]]:
+    """For each topic in the raw table, the offset after the last one loaded from each partition.
+
+    Rows without a partition say nothing of where a load ended.  Partitions that have no other rows start at their first
+    message.  A broker wants to be told so: for one, give the number of ``partitions`` of the topic.
+    """
+    loaded = raw_rows.where(F.col("source_file").startswith("kafka:") & F.col("source_partition").isNotNull())
+    topic = F.substring("source_file", len("kafka:") + 1, 1 << 30).alias("topic")
+    ends = loaded.groupBy(topic, "source_partition").agg((F.max("line_number") + 1).alias("next"))
+    found: dict[str, dict[int, int]] = {}
+    for row in ends.collect():  # one row per topic partition
+        found.setdefault(row.topic, dict.fromkeys(range(partitions), EARLIEST))[row.source_partition] = row.next
+    return found
+
+
+def resume_after_backfill(
+    spark: SparkSession,
+    raw_table: str,
+    session_table: str,
+    checkpoint_root: str,
+    topic_path: str | None = None,
+    kafka: Mapping[str, str] | None = None,
+    partitions: int = 0,
+    **options: int | bool | None,
+) -> str:
+    """The whole session job without counting loaded messages twice.
+
+    Seeds the emptied session table from the raw table, then streams each topic partition from just after its last loaded
+    message.  Takes the other ``options`` of :func:`backfill_then_stream`.  No load may run before the stream has started.
+    After a stop, :func:`stream_sessions` with the returned checkpoint goes on where this stream ended, whatever
+    was loaded into the raw table since.
+    """
+    W.ensure_raw_table(spark, raw_table)
+    start = offsets_after_loads(W.read_raw_table(spark, raw_table), partitions)
+    return backfill_then_stream(
+        spark, raw_table, session_table, checkpoint_root, topic_path, kafka, start=start or "earliest", **options
+    )
+
+
 def _latest_generation(spark: SparkSession, checkpoint_root: str) -> int:
     """The highest checkpoint generation already under ``checkpoint_root`` (0 when there is none)."""
     try:
