@@ -7,7 +7,6 @@ null, while a JSON null reads as a variant null.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -32,6 +31,10 @@ _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE",
 _JSON_START = r'^[ \t\r\n]*([{\["\-0-9]|true|false|null)'
 
 
+# Strings, structure and other values of JSON text.
+_JSON_SIGN = r'"(?:[^"\\]|\\.)*+"|[{}\[\]:]|[^\s{}\[\]:,"]+'
+
+
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -149,17 +152,37 @@ def text_field(value: Column, key: str) -> Column:
     return F.try_variant_get(value, _path(key), "string")
 
 
+def _written_value(source: Column, key: str) -> Column:
+    """What follows the last ``key`` of the outermost object in JSON text ``source``, when it is neither string nor nested.
+
+    The text is read sign by sign; ``at`` is the depth and ``last`` the latest sign at depth one.
+    """
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.lit(False).alias("named"), F.lit("").alias("found"))
+
+    def read(state: Column, sign: Column) -> Column:
+        outer = state["at"] == 1
+        opens, closes = sign.isin("{", "["), sign.isin("}", "]")
+        names = outer & (sign == ":") & (state["last"] == F.lit(f'"{key}"'))
+        return F.struct(
+            (state["at"] + F.when(opens, 1).when(closes, -1).otherwise(0)).alias("at"),
+            F.when(outer, sign).otherwise(state["last"]).alias("last"),
+            names.alias("named"),
+            F.when(state["named"], sign).otherwise(state["found"]).alias("found"),
+        )
+
+    signs = F.regexp_extract_all(source, F.lit(_JSON_SIGN), F.lit(0))
+    return F.aggregate(signs, start, read, lambda state: state["found"])
+
+
 def source_text_field(value: Column, key: str, source: Column) -> Column:
     """Like :func:`text_field`, with a number as it is written in ``source``, the JSON text of ``value``.
 
-    Parsing keeps a number's value but not its form (1.50 becomes 1.5).  The form is the last number in the text
-    that follows this key and has this value.
+    Parsing keeps a number's value but not its form (1.50 becomes 1.5).
     """
     f = field(value, key)
-    written = F.regexp_extract_all(source, F.lit('"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda x: x.try_cast("double") == F.try_variant_get(f, "$", "double"))
-    number = F.when(is_number_type(variant_type(f)), F.try_element_at(same, F.lit(-1)))
-    return F.coalesce(number, text_field(value, key))
+    number = F.when(is_number_type(variant_type(f)), _written_value(source, key))
+    same = number.try_cast("double") == F.try_variant_get(f, "$", "double")
+    return F.coalesce(F.when(same, number), text_field(value, key))
 
 
 def has_key(value: Column, key: str) -> Column:

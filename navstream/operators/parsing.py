@@ -147,39 +147,30 @@ def parse_pageviews(lines: DataFrame) -> DataFrame:
 def parse_rejects(lines: DataFrame, samples: int = 3, sample_chars: int = 100) -> DataFrame:
     """Validation report per dump file: lines read, accepted, rejects by reason, first rejected lines.
 
-    Counts come from one aggregate.  The samples are the first ``samples``
-    rejects of each file by position, found with a per-file top-k that
-    is cut on the map side, so a file with many rejects never gathers them.
+    Lines are parsed once.  Counts and first rejects are gathered for each
+    block of a file's lines, then for each file from those of its blocks, so
+    a file with many rejects never gathers them all.
     """
     parsed = parse_lines(trim_lines(lines))
     reason = F.col("reject_reason")
-    stats = parsed.groupBy("source_file").agg(
+    rejected = F.when(reason.isNotNull(), F.struct("line_pos", F.substring("text", 1, sample_chars).alias("s")))
+    blocks = parsed.groupBy("source_file", F.floor(F.col("line_pos") / BLOCK_LINES)).agg(
         F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(reason.isNotNull()).alias("rejected"),
-        F.count_if(reason == TOO_FEW_FIELDS).alias("too_few_fields"),
-        F.count_if(reason == BAD_INTEGER).alias("bad_integer"),
-        F.count_if(reason == NOT_OBJECT).alias("not_object"),
+        F.count(reason).alias("rejected"),
+        *(F.count_if(reason == kind).alias(kind) for kind in (TOO_FEW_FIELDS, BAD_INTEGER, NOT_OBJECT)),
+        F.slice(F.array_sort(F.collect_list(rejected)), 1, samples).alias("first"),
     )
-    first = top_k_per_group(
-        parsed.filter(reason.isNotNull()).select("source_file", "line_pos", "text"),
-        ["source_file"],
-        [F.col("line_pos").asc()],
-        samples,
+    counts = ("lines_read", "rejected", TOO_FEW_FIELDS, BAD_INTEGER, NOT_OBJECT)
+    files = blocks.groupBy("source_file").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.slice(F.array_sort(F.flatten(F.collect_list("first"))), 1, samples).alias("first"),
     )
-    listed = first.groupBy("source_file").agg(
-        F.array_sort(F.collect_list(F.struct("line_pos", F.substring("text", 1, sample_chars).alias("s")))).alias(
-            "_samples"
-        )
-    )
-    return stats.join(listed, "source_file", "left").select(
+    return files.select(
         "source_file",
         "lines_read",
         (F.col("lines_read") - F.col("rejected")).alias("accepted"),
-        "rejected",
-        "too_few_fields",
-        "bad_integer",
-        "not_object",
-        F.coalesce(F.transform("_samples", lambda x: x["s"]), F.array().cast("array<string>")).alias("samples"),
+        *counts[1:],
+        F.transform("first", lambda line: line["s"]).alias("samples"),
     )
 
 

@@ -81,39 +81,39 @@ def file_hour(source_file: Column) -> Column:
 
 
 def project_hour_totals(records: DataFrame) -> DataFrame:
-    """Records, views and bytes per (hour of the dump file, project)."""
+    """Records, views and bytes per (hour of the dump file, project); a sum outside BIGINT is null."""
     return records.groupBy(file_hour(F.col("source_file")).alias("hour"), "project").agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        *(F.coalesce(wide_sum(name), F.lit(0)).try_cast("bigint").alias(name) for name in ("views", "bytes")),
     )
 
 
 def top_pages_per_project(records: DataFrame, k: int = 5) -> DataFrame:
-    """For each project, the ``k`` pages with the most views."""
+    """For each project, the ``k`` pages with the most views; a sum outside BIGINT ranks by its size and is null."""
     sums = (
         records.filter(F.col("project").isNotNull() & F.col("page").isNotNull())
         .groupBy("project", "page")
-        .agg(F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"))
+        .agg(F.coalesce(wide_sum("views"), F.lit(0)).alias("views"))
     )
     ranked = top_k_per_group(sums, ["project"], [F.col("views").desc(), F.col("page").asc()], k)
-    return ranked.select("project", "rank", "page", "views")
+    return ranked.select("project", "rank", "page", F.col("views").try_cast("bigint").alias("views"))
 
 
 def trending_pages(records: DataFrame, k: int = 10) -> DataFrame:
     """For each dump hour, the ``k`` pages whose views rose most since the dump hour before.
 
-    Each hour's totals are used twice, as that hour's views and as the earlier views of the next one, so both
-    meet in one aggregate without a join of pages.
+    The lines are parsed and summed once.  Each hour's totals are used twice, as that hour's views and as the earlier
+    views of the next one, so both meet in one aggregate without a join of pages.
     """
     named = records.filter(F.col("project").isNotNull() & F.col("page").isNotNull())
     hour = file_hour(F.col("source_file")).alias("hour")
     totals = named.groupBy(hour, "project", "page").agg(F.coalesce(wide_sum("views"), F.lit(0)).alias("n"))
-    totals = totals.filter(F.col("hour").isNotNull())
+    totals = totals.filter(F.col("hour").isNotNull()).checkpoint()
     by_time = Window.orderBy("hour")  # one row per hour
     hours = totals.select("hour").distinct().select(
         "hour", F.lag("hour").over(by_time).alias("previous_hour"), F.lead("hour").over(by_time).alias("next_hour")
     )
+    hours = F.broadcast(hours)
     none = F.lit(0).cast("decimal(38,0)")
     now = F.struct("hour", F.col("n").alias("views"), none.alias("previous_views"))
     later = F.struct(F.col("next_hour").alias("hour"), none.alias("views"), F.col("n").alias("previous_views"))
@@ -129,11 +129,14 @@ def trending_pages(records: DataFrame, k: int = 10) -> DataFrame:
 
 
 def page_traffic_report(records: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per page, views from the dumps beside readers' moves, to find pages read much but seldom reached from others."""
+    """Per page, views from the dumps beside readers' moves, to find pages read much but seldom reached from others.
+
+    Views that sum to more than BIGINT holds are null.
+    """
     viewed = records.filter(F.col("page").isNotNull() & ~F.col("page").isin(*MARKERS))
-    views = viewed.groupBy("page").agg(F.coalesce(wide_sum("views"), F.lit(0)).try_cast("bigint").alias("views"))
+    views = viewed.groupBy("page").agg(F.coalesce(wide_sum("views"), F.lit(0)).alias("views"))
     moves = page_flow_balance(edges).select("page", "inbound", "entries", "exits")
-    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("views", "inbound", "entries", "exits")]
+    counts = [F.coalesce(c, F.lit(0)).try_cast("bigint").alias(c) for c in ("views", "inbound", "entries", "exits")]
     return views.join(moves, "page", "full").select(
         "page", *counts, F.when(F.col("inbound") != 0, F.col("entries").cast("double") / F.col("inbound")).alias("entry_share")
     )

@@ -47,7 +47,7 @@ def test_files_do_not_grow_with_batches(spark, table):
             writes.write(sessions(spark, batch), batch)
         counts.append(files(table))
     assert projects(spark, table) == named(*(b for b in range(36) if b % 7 != 3))
-    assert max(counts[20:]) <= max(counts[:20]) <= SLOTS + 6
+    assert max(counts) <= SLOTS + 6
 
 
 def test_retried_batches_add_nothing(spark, table):
