@@ -48,14 +48,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_records(messages: DataFrame) -> DataFrame:
-    """Messages whose payload is a JSON object, with the envelope and the object as ``record``.
+def unwrap_records(messages: DataFrame, *more: str) -> DataFrame:
+    """Messages whose payload is a JSON object, with the envelope, ``more`` columns and the object as ``record``.
 
     A value that is an object is kept.  A value that is a JSON string is
     parsed once more and kept when that gives exactly one object.  Objects
     are recognised from the text, so no value's schema is built.
     """
-    keep = ["topic", "partition", "offset", "timestamp", "key"]
+    keep = ["topic", "partition", "offset", "timestamp", "key", *more]
     outer = _with_text_and_value(messages, keep)
     inner_text = F.when(J.looks_like_string(F.col("_text")), F.try_variant_get("_value", "$", "string"))
     staged = J.with_single_json(outer.withColumn("_inner_text", inner_text), "_inner_text", "_inner")
@@ -63,7 +63,7 @@ def unwrap_records(messages: DataFrame) -> DataFrame:
         F.col("_inner").isNotNull() & J.looks_like_object(F.col("_inner_text")), F.col("_inner")
     )
     return staged.select(
-        "topic", "partition", "offset", "timestamp", message_key(F.col("key")).alias("key"), record.alias("record")
+        "topic", "partition", "offset", "timestamp", message_key(F.col("key")).alias("key"), *more, record.alias("record")
     ).filter(F.col("record").isNotNull())
 
 

@@ -132,6 +132,12 @@ def replace_batch(rows: DataFrame, path: str, batch_key: str) -> None:
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_key={batch_key}")
 
 
+def replace_batches(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to the partitions that their ``batch_key`` names, instead of what these hold."""
+    table = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_key")
+    table.parquet(path)
+
+
 def truncate_table(spark: SparkSession, path: str, schema: str) -> None:
     """Empty a table, keeping it in place with its schema."""
     empty = spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -1,10 +1,11 @@
 """The topic-to-raw-table bridge as a checkpointed stream.
 
-Each micro-batch unwraps the messages whose payload is a JSON object (once
-more for double-encoded payloads), writes them to the raw table as its own
-``batch_key`` partition, and records how many messages it staged and
-skipped.  A retried batch rewrites its partition, and a restart resumes from
-the checkpoint, so each message lands exactly once.
+Each micro-batch cuts what has arrived in every topic partition into load
+batches of limited size.  It unwraps the messages whose payload is a JSON object
+(once more for double-encoded payloads), writes each load batch to its own
+``batch_key`` partition of the raw table, and records how many messages it
+staged and skipped.  A retried micro-batch rewrites its partitions, and a restart
+resumes from the checkpoint, so each message lands exactly once.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navstream.operators.messages import unwrap_records
+from navstream.operators.parsing import number_within
 from navstream.sources import warehouse as W
 from navstream.sources.topic import Start, stream_topic
 from navstream.streaming.sessions import checkpoint_label
 
-STATS_SCHEMA = "messages BIGINT, staged BIGINT, skipped BIGINT"
 
 
 def topic_source(topic: Column) -> Column:
@@ -27,14 +28,15 @@ def topic_source(topic: Column) -> Column:
     return F.concat(F.lit("kafka:"), topic)
 
 
-def stage_messages(messages: DataFrame) -> DataFrame:
+def stage_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """Raw-table rows for messages carrying a JSON object: source ``kafka:<topic>``, offset, partition."""
-    return unwrap_records(messages).select(
+    return unwrap_records(messages, *keep).select(
         F.col("record").alias("raw"),
         topic_source(F.col("topic")).alias("source_file"),
         F.col("offset").alias("line_number"),
         F.current_timestamp().alias("ingested_at"),
         F.col("partition").alias("source_partition"),
+        *keep,
     )
 
 
@@ -52,10 +54,10 @@ def stream_stage_raw(
     batch_size: int = 500,
     available_now: bool = True,
 ) -> None:
-    """Drain the topic into the raw table in batches of up to ``batch_size`` messages (Kafka).
+    """Drain the topic into the raw table in load batches of up to ``batch_size`` messages; the last ones may be smaller.
 
-    Skipped messages (malformed or not objects) are counted per batch in a
-    stats table beside the raw table.
+    Skipped messages (malformed or not objects) are counted per load batch in a stats table beside the raw table.  A load
+    batch is at least one file: for a large topic, ask for larger ones.
     """
     W.ensure_raw_table(spark, raw_table)
     label = checkpoint_label(checkpoint)
@@ -63,17 +65,27 @@ def stream_stage_raw(
     messages = stream_topic(spark, topic_path, kafka, start, batch_size if kafka is not None else None)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"bridge-{label}-{batch_id:012d}"
-        batch = batch.persist()
-        rows = stage_messages(batch).persist()
+        numbered = number_within(batch, ["topic", "partition"], "offset", "number").withColumn(
+            "batch_key",
+            F.format_string(
+                f"bridge-{label}-{batch_id:012d}-%s-%d-%06d",
+                F.substring(F.md5("topic"), 1, 8),
+                "partition",
+                F.floor((F.col("number") - 1) / batch_size),
+            ),
+        )
+        numbered = numbered.repartition("batch_key").persist()
+        rows = stage_messages(numbered, "batch_key").persist()
         try:
-            W.replace_batch(rows, raw_table, key)
-            total, staged = batch.count(), rows.count()
-            stats = spark.createDataFrame([(total, staged, total - staged)], STATS_SCHEMA)
-            W.replace_batch(stats, stats_table, key)
+            staged = rows.groupBy("batch_key").agg(F.count("*").alias("staged"))
+            stats = numbered.groupBy("batch_key").agg(F.count("*").alias("messages")).join(staged, "batch_key", "left")
+            stats = stats.select("messages", F.coalesce("staged", F.lit(0)).alias("staged"), "batch_key")
+            stats = stats.withColumn("skipped", F.col("messages") - F.col("staged"))
+            W.replace_batches(rows, raw_table)
+            W.replace_batches(stats, stats_table)
         finally:
             rows.unpersist()
-            batch.unpersist()
+            numbered.unpersist()
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer

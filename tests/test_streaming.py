@@ -113,6 +113,17 @@ def test_bridge_lands_each_message_once_across_restart(spark, scratch):
     assert tuple(stats) == (5, 1)
 
 
+def test_bridge_limits_its_batches(spark, scratch):
+    topic, raw, ckpt = (os.path.join(scratch, name) for name in ("topic", "raw", "ckpt"))
+    write_batch_file(spark, topic, [("en", i / 60) for i in range(23)], 100)
+    write_batch_file(spark, topic, [("en", i / 60) for i in range(11)], 300)
+    for _ in range(2):
+        bridge.stream_stage_raw(spark, raw, ckpt, topic_path=topic, batch_size=5)
+    assert sorted(row.messages for row in spark.read.parquet(bridge.bridge_stats_table(raw)).collect()) == [4, 5, 5, 5, 5, 5, 5]
+    by_batch = W.read_raw_table(spark, raw).groupBy("batch_key").agg(F.count("*"), F.max("line_number") - F.min("line_number"))
+    assert max(row[1] for row in by_batch.collect()) == 5 and W.read_raw_table(spark, raw).count() == 34
+
+
 def test_running_counts_resume(spark, scratch):
     topic = os.path.join(scratch, "topic")
     table = os.path.join(scratch, "counts")
