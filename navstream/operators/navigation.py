@@ -14,6 +14,8 @@ pairs before it is aggregated.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ ENTRY_REFERRERS = ("other-search", "other-empty", "other-external", "other-inter
 # The marker that means a reader left the site (as curr), or came from an unknown place (as prev).
 EXIT_MARKER = "other-other"
 MARKERS = ENTRY_REFERRERS + (EXIT_MARKER,)
+# Pages that a funnel read names to the scan; each is compared with the bounds of every part of the table.
+MOST_FILTERED_PAGES = 200
 
 
 def _desc_then(total: str, *keys: str) -> list[Column]:
@@ -179,9 +183,21 @@ def hop_counts(edges: DataFrame, hops: DataFrame) -> DataFrame:
     return joined.select(*hops.columns, F.coalesce(sums["transitions"], F.lit(0)).cast("bigint").alias("transitions"))
 
 
+def leaving_pages(edges: DataFrame, hops: DataFrame) -> DataFrame:
+    """The edges that leave a page named by the hops, as a filter that the scan can use to skip the others.
+
+    With more than ``MOST_FILTERED_PAGES`` pages, all edges.
+    """
+    pages = [row.from_page for row in hops.select("from_page").distinct().limit(MOST_FILTERED_PAGES + 1).collect()]
+    if len(pages) > MOST_FILTERED_PAGES:
+        return edges
+    return edges.where(reduce(or_, (F.col("prev") == page for page in pages if page is not None), F.lit(False)))
+
+
 def funnel_steps(edges: DataFrame, funnels: DataFrame) -> DataFrame:
     """For every saved funnel with two or more steps, the moves between each consecutive pair."""
-    return hop_counts(edges, funnel_hops(funnels)).select("funnel_id", "step", "from_page", "to_page", "transitions")
+    hops = funnel_hops(funnels)
+    return hop_counts(leaving_pages(edges, hops), hops).select("funnel_id", "step", "from_page", "to_page", "transitions")
 
 
 def funnel_completions(edges: DataFrame, funnels: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 EDGE_SCHEMA = "prev STRING, curr STRING, type STRING, n BIGINT"
+#: The least that a filtered read can skip.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def scan_edges(spark: SparkSession, path: str) -> DataFrame:
@@ -58,11 +60,13 @@ def load_edges(spark: SparkSession, source: str, table_root: str) -> DataFrame:
 
     The first read parses the text and writes the table; a failed parse
     raises and leaves no finished table (no ``_SUCCESS`` marker), so a later
-    read parses again.  Later reads of the same source read the table.
+    read parses again.  Later reads of the same source read the table.  It is
+    sorted by page pair, so a read of a few referring pages skips most of it.
     """
     folder = edge_table_path(table_root, source)
     if not _complete(spark, folder):
-        scan_edges(spark, source).write.mode("overwrite").parquet(folder)
+        by_pair = scan_edges(spark, source).repartitionByRange("prev", "curr").sortWithinPartitions("prev", "curr")
+        by_pair.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(EDGE_SCHEMA).parquet(folder)
 
 

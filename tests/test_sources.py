@@ -7,13 +7,16 @@ import gzip
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from table_checks import rows_of
 from navstream.operators import messages as M
+from navstream.operators import navigation
 from navstream.operators import parsing as P
 from navstream.plans import loads
+from navstream.sources import edges
 from navstream.sources import warehouse as W
 from navstream.sources.dumps import scan_lines
 from navstream.sources.edges import edge_table_path, load_edges, scan_edges
@@ -54,6 +57,25 @@ def test_bad_count_fails_and_leaves_no_table(spark, scratch):
     assert not os.path.exists(os.path.join(edge_table_path(root, path), "_SUCCESS"))
 
 
+def test_funnels_skip_most_of_a_loaded_edge_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(edges, "ROW_GROUP_BYTES", 1 << 14)
+    path = os.path.join(scratch, "edges.tsv.gz")
+    write_gzip(path, tsv((f"page {i * 7919 % 5000:05}", f"page {i:05}", "link", 10) for i in range(5000)))
+    table = load_edges(spark, path, os.path.join(scratch, "tables"))
+    funnels = spark.createDataFrame([(1, ["page 00000", "page 00000"]), (2, ["page 02919", "page 00001", None])], "funnel_id int, steps array<string>")
+    steps = navigation.funnel_steps(table, funnels)
+    assert {(row.funnel_id, row.step, row.transitions) for row in steps.collect()} == {(1, 1, 10), (2, 1, 10), (2, 2, 0)}
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(prev,page 02919)" in plan
+    bounds = []
+    for file in table.inputFiles():
+        meta = pq.ParquetFile(file.removeprefix("file:")).metadata
+        bounds += [meta.row_group(i).column(0).statistics for i in range(meta.num_row_groups)]
+    wanted = ("page 00000", "page 02919", "page 00001")
+    read = [b for b in bounds if any(b.min <= page <= b.max for page in wanted)]
+    assert len(bounds) >= 6 and len(read) <= len(bounds) / 2
+
+
 def test_load_edges_reuses_table_per_source(spark, scratch):
     root = os.path.join(scratch, "tables")
     first = os.path.join(scratch, "a.tsv.gz")
