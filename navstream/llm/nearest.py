@@ -7,7 +7,7 @@ queries find the wanted share of their true neighbours.
 
 The largest inner product becomes the smallest distance by one more coordinate, sqrt(M^2 - |x|^2) with M the largest
 norm.  Of equal vectors only the ones with the smallest ids can be among the nearest, so no more are searched.  The rows
-and the queries of a leaf are split into blocks of bounded size, whatever share of them it holds.
+and the queries of a part of the tree are split into blocks of bounded size, whatever share of them it holds.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ BRANCHES = 12
 LEAF_VECTORS = 40
 CALIBRATION_QUERIES = 200
 WANTED_RECALL = 0.97
-#: Rows and queries of a leaf that one task compares at a time, about.
-BLOCK_ROWS = 8192
+#: Leaves that lie together are searched together, about so many rows at a time: a query keeps its best rows of a region, not
+#: of every leaf that it visits there.
+REGION_ROWS = 8192
+#: Rows and queries of a region that one task compares at a time, about.
+BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 2048
 FOUND = "query_id bigint, vec_id bigint, score double"
 
@@ -132,7 +135,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int) -> DataFram
 
     Takes ``vec_id`` and ``embedding``; other columns are ignored.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the inner product.  Vectors that are null, zero or hold a null or non-finite component take no part, nor do
-    those of another length than most.  A query with fewer candidates gets them all.
+    those of another length than most.  A query with fewer candidates gets them all.  Repeated rows count once, as
+    queries and as candidates; of different queries with one id, one is answered.
     """
     vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"), is_query.alias("is_query"))
     vectors = vectors.where(usable("embedding"))
@@ -159,30 +163,41 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     ddl = "vec_id bigint, embedding array<double>, is_query boolean, leaf bigint"
     indexed = map_columns(vectors, ddl, index).checkpoint()
     queries = indexed.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding")
+    queries = queries.dropDuplicates(["query_id"]).checkpoint()
     copies = Window.partitionBy("embedding").orderBy("vec_id")  # equal vectors tie, and the smallest ids win
-    rows = indexed.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("vec_id", "embedding", "leaf")
+    repeated = F.col("vec_id").eqNullSafe(F.lag("vec_id").over(copies)) & (F.row_number().over(copies) > 1)
+    rows = indexed.withColumn("copy", F.dense_rank().over(copies)).withColumn("repeated", repeated)
+    rows = rows.where(~F.col("repeated") & (F.col("copy") <= k + 1)).select("vec_id", "embedding", "leaf")
     rows = rows.checkpoint()
     most = _calibrated_visits(queries, rows, tree, k)
 
+    # leaves are numbered in the order of the tree, so those of a region lie together
+    sizes = np.zeros(tree.value.n_leaves, "i8")
+    for leaf, n in rows.groupBy("leaf").count().collect():  # one row per leaf, of which there are fewer than FIT_VECTORS
+        sizes[leaf] = n
+    region_of = (np.cumsum(sizes) - sizes) // REGION_ROWS
+
     def visit(batches) -> Iterator[dict]:
         for batch in batches:
             points = np.pad(_vectors(batch), ((0, 0), (0, 1)))
             yield {
                 "query_id": batch.column("query_id"),
                 "embedding": batch.column("embedding"),
-                "leaves": [tree.value.visits(point, most) for point in points],
+                "regions": [np.unique(region_of[tree.value.visits(point, most)]) for point in points],
             }
 
-    visited = map_columns(queries, "query_id bigint, embedding array<double>, leaves array<bigint>", visit)
-    visited = visited.select("query_id", "embedding", F.explode("leaves").alias("leaf")).checkpoint()
-    blocks = rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))
-    blocks = blocks.join(visited.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks")), "leaf")
-    blocks = F.broadcast(blocks)  # one row per leaf, of which there are fewer than FIT_VECTORS
+    visited = map_columns(queries, "query_id bigint, embedding array<double>, regions array<bigint>", visit)
+    visited = visited.select("query_id", "embedding", F.explode("regions").alias("region")).checkpoint()
+    regions = vectors.sparkSession.createDataFrame(list(enumerate(region_of.tolist())), "leaf bigint, region bigint")
+    rows = rows.join(F.broadcast(regions), "leaf")
+    blocks = rows.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))
+    blocks = blocks.join(visited.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks")), "region")
+    blocks = F.broadcast(blocks)  # no more than there are leaves
 
     def dealt(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64(key), F.col(own)).alias(own)
         every_other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other)
-        return side.join(blocks, "leaf").select(key, "embedding", "leaf", own_block, every_other)
+        return side.join(blocks, "region").select(key, "embedding", "region", own_block, every_other)
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
         parts = [{"query_id": np.zeros(0, "i8"), "vec_id": np.zeros(0, "i8"), "score": np.zeros(0)}]
@@ -191,7 +206,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int) -> DataFram
             parts += _best(_vectors(queries), ids[0], _vectors(rows), ids[1], k)
         return pa.table({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
 
-    keys = ["leaf", "row_blocks", "query_blocks"]
+    keys = ["region", "row_blocks", "query_blocks"]
     by_query = dealt(visited, "query_id", "query_blocks", "row_blocks").groupBy(*keys)
     by_row = dealt(rows, "vec_id", "row_blocks", "query_blocks").groupBy(*keys)
     found = by_query.cogroup(by_row).applyInArrow(compare, FOUND)

@@ -98,6 +98,26 @@ def test_recall_of_vector_search(spark):
     assert hits >= 0.9 * len(found)
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [0.5, 0.0])]
+    found = nearest.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0, 20)
+    assert [(r["rank"], r.vec_id) for r in found.orderBy("rank").collect()] == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_regions_are_searched_in_parts(spark, monkeypatch):
+    """Small regions and blocks find what large ones do, and no less than the wanted share."""
+    for name, size in (("FIT_VECTORS", 300), ("REGION_ROWS", 100), ("BLOCK_ROWS", 64), ("BLOCK_QUERIES", 16)):
+        monkeypatch.setattr(nearest, name, size)
+    vectors = np.random.default_rng(6).normal(size=(1500, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = nearest.nearest_neighbours(table, F.col("vec_id") % 10 == 0, 5).toPandas()
+    assert len(found) == 150 * 5 and not found.duplicated(["query_id", "vec_id"]).any()
+    scores = vectors[::10] @ vectors.T
+    scores[np.arange(150), np.arange(0, 1500, 10)] = -np.inf
+    true = {(10 * i, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:5]}
+    assert len(true & set(zip(found.query_id, found.vec_id))) >= 0.9 * len(true)
+
+
 def test_few_vectors_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.5, 0.0])], "vec_id bigint, embedding array<double>")
     found = nearest.nearest_neighbours(table, F.col("vec_id") == 0, 20)
