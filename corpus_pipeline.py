@@ -21,17 +21,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one document of each near-duplicate group, the same one in every run.
 
-    Documents without an id get a negative one made from their text, for this stage only.
+    Documents are told apart by id and text, so unlike texts that share an id, or have none, all stay.
     """
-    own_key = F.coalesce(F.col("doc_id").cast("bigint"), -1 - F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
-    keyed = docs.select(own_key.alias("doc_id"), F.struct("*").alias("row"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("doc_id").alias("given_id"), F.struct("*").alias("row"))
     groups = simhash.near_duplicate_groups(
         keyed.select("doc_id", "row.text"), jobs.SHINGLE_WORDS, jobs.FINGERPRINT_BITS
     )
     first = groups.where("doc_id = component_id").select("doc_id")
-    return keyed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    return keyed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "given_id"]).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
