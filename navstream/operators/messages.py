@@ -48,23 +48,38 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_records(messages: DataFrame, *more: str) -> DataFrame:
-    """Messages whose payload is a JSON object, with the envelope, ``more`` columns and the object as ``record``.
+def _payloads(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the parsed value (``_value``) and the JSON object that it holds, else null, as ``record``.
 
-    A value that is an object is kept.  A value that is a JSON string is
-    parsed once more and kept when that gives exactly one object.  Objects
+    A value that is an object is the record.  A value that is a JSON string is
+    parsed once more and counts when that gives exactly one object.  Objects
     are recognised from the text, so no value's schema is built.
     """
-    keep = ["topic", "partition", "offset", "timestamp", "key", *more]
     outer = _with_text_and_value(messages, keep)
     inner_text = F.when(J.looks_like_string(F.col("_text")), F.try_variant_get("_value", "$", "string"))
     staged = J.with_single_json(outer.withColumn("_inner_text", inner_text), "_inner_text", "_inner")
     record = F.when(F.col("_value").isNotNull() & J.looks_like_object(F.col("_text")), F.col("_value")).when(
         F.col("_inner").isNotNull() & J.looks_like_object(F.col("_inner_text")), F.col("_inner")
     )
-    return staged.select(
-        "topic", "partition", "offset", "timestamp", message_key(F.col("key")).alias("key"), *more, record.alias("record")
-    ).filter(F.col("record").isNotNull())
+    return staged.select(*keep, "_value", record.alias("record"))
+
+
+def unwrap_records(messages: DataFrame, *more: str) -> DataFrame:
+    """Messages whose payload is a JSON object, with the envelope, ``more`` columns and the object as ``record``."""
+    envelope = ["topic", "partition", "offset", "timestamp"]
+    found = _payloads(messages, [*envelope, "key", *more])
+    return found.select(*envelope, message_key(F.col("key")).alias("key"), *more, "record").filter(F.col("record").isNotNull())
+
+
+def skipped_messages(messages: DataFrame) -> DataFrame:
+    """The messages that :func:`unwrap_records` leaves out, unchanged, with the ``reason``.
+
+    ``empty`` without a value, ``malformed`` when it is not exactly one JSON value, else ``not_object``.
+    """
+    envelope = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    empty = F.coalesce(F.octet_length("value"), F.lit(0)) == 0
+    reason = F.when(empty, "empty").when(F.col("_value").isNull(), "malformed").otherwise("not_object")
+    return _payloads(messages, envelope).filter(F.col("record").isNull()).select(*envelope, reason.alias("reason"))
 
 
 def unwrap_payloads(messages: DataFrame) -> DataFrame:

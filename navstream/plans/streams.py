@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navstream.plans import loads
+from navstream.plans import loads, upkeep
 from navstream.sources import warehouse as W
 from navstream.sources.tables import read_table, table_glob, table_path
 from navstream.sources.workspace import new_run_folder
@@ -82,3 +82,9 @@ def resume_after_backfill(spark: SparkSession, folder: str) -> DataFrame:
         topic_path=table_glob(folder, "topic_messages"),
     )
     return W.read_session_table(spark, table).select(*W.SESSION_COLUMNS)
+
+
+def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored topic's messages that the raw table can't take."""
+    table = os.path.join(new_run_folder(spark, "quarantine"), "messages")
+    return upkeep.quarantine_messages(spark, table, topic_path=table_path(folder, "topic_messages"))

@@ -1,6 +1,6 @@
-"""Repairs of the raw table: messages that were never loaded, and records that were loaded more than once.
+"""Repairs of the raw table: messages that were never loaded or can't be, and records that were loaded more than once.
 
-Neither job may run beside a load into the same table.
+No two of these jobs, or a load, may write to one table at the same time.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navstream.operators.messages import skipped_messages
 from navstream.operators.raw import POSITION, canonical_record
 from navstream.sources import warehouse as W
 from navstream.sources.topic import read_topic
@@ -40,6 +41,22 @@ def load_missed_messages(
     return W.read_raw_table(spark, raw_table).where(F.col("batch_key") == batch).select(*W.RAW_COLUMNS)
 
 
+def quarantine_messages(
+    spark: SparkSession, quarantine_table: str, topic_path: str | None = None, kafka: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Keep the topic's messages that the raw table can't take, with the reason, to be examined and sent again.
+
+    Adds those that the quarantine table lacks, and returns the whole table.
+    """
+    columns = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY, reason STRING"
+    W.ensure_table(spark, quarantine_table, f"{columns}, batch_key STRING")
+    kept = spark.read.schema(columns).parquet(quarantine_table)
+    position = ["topic", "partition", "offset"]
+    unseen = read_topic(spark, topic_path, kafka).join(kept.select(*position), position, "left_anti")
+    W.append_batch(skipped_messages(unseen), quarantine_table, uuid.uuid4().hex)
+    return spark.read.schema(columns).parquet(quarantine_table).drop("batch_key")
+
+
 def compact_raw_table(spark: SparkSession, raw_table: str) -> int:
     """Keep each record of the raw table once, with its earliest load time; returns how many load batches it rewrote.
 

@@ -39,16 +39,28 @@ class SessionWrites:
 
     def merge(self, up_to: int) -> None:
         """Merge all batches up to ``up_to``, which must have been written."""
-        last = self.merged
-        rows = W.read_session_batches(self.spark, self.table)
+        rows, last_open = W.read_session_batches(self.spark, self.table), F.lit(self.merged.open)
         small = F.col("batch_key").startswith(f"stream-{self.stream}-") & (F.col("batch_id") <= up_to)
+        full = [name for name in self.merged.live if name != self.merged.open]
+        self._switch(rows.where(small | (F.col("batch_key") == last_open)).drop("batch_key"), up_to, full)
+
+    def written(self) -> DataFrame:
+        """All sessions of this stream."""
+        ours = F.col("batch_key").rlike(f"^(stream|merged)-{self.stream}-")
+        return W.read_session_batches(self.spark, self.table).where(ours).drop("batch_key")
+
+    def rewrite(self, sessions: DataFrame, up_to: int) -> None:
+        """Put ``sessions`` in place of all that batches up to ``up_to`` have written."""
+        self._switch(sessions, up_to, [])
+
+    def _switch(self, sessions: DataFrame, up_to: int, others: list[str]) -> None:
+        """Write ``sessions`` to a free partition, which from then on holds the stream's sessions together with ``others``."""
+        last = self.merged
         target = next(name for k in range(len(last.live) + 1) if (name := f"merged-{self.stream}-{k}") not in last.live)
-        together = rows.where(small | (F.col("batch_key") == F.lit(last.open))).drop("batch_key")
-        W.replace_batch(together.hint("rebalance"), self.table, target)  # into as few files as their size needs
+        W.replace_batch(sessions.hint("rebalance"), self.table, target)  # into as few files as their size needs
         size = self.spark.read.parquet(f"{self.table.rstrip('/')}/batch_key={target}").count()
-        live = [name for name in last.live if name != last.open] + [target]
-        self.merged = W.Merged(last.number + 1, up_to, target if size < FULL_SESSIONS else None, live)
-        record = (self.stream, self.merged.number, up_to, self.merged.open, live)
+        self.merged = W.Merged(last.number + 1, up_to, target if size < FULL_SESSIONS else None, [*others, target])
+        record = (self.stream, self.merged.number, up_to, self.merged.open, self.merged.live)
         row = self.spark.createDataFrame([record], W.MERGE_SCHEMA).coalesce(1)
         # the record before this one stays until the next merge
         W.replace_batch(row, W.merge_table(self.table), f"{self.stream}-{self.merged.number % 2}")

@@ -11,17 +11,20 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navstream.functions.numbers import wide_sum
 from navstream.functions.time import MICROS_PER_MINUTE, floor_to, plus_minutes
 from navstream.operators.messages import clean_events
 from navstream.operators.raw import seed_sessions
+from navstream.operators.sessions import sessionize
 from navstream.sources import warehouse as W
-from navstream.sources.topic import EARLIEST, Start, first_offsets, stream_topic
+from navstream.sources.topic import EARLIEST, Start, first_offsets, read_topic, stream_topic
 from navstream.streaming.merging import SLOTS, SessionWrites
 
 STREAM_ORIGIN = "stream"
@@ -106,6 +109,45 @@ def stream_sessions(
     report.write_new()
 
 
+def repair_late_sessions(
+    spark: SparkSession,
+    session_table: str,
+    checkpoint: str,
+    topic_path: str | None = None,
+    kafka: Mapping[str, str] | None = None,
+    start: Start = "earliest",
+    gap_minutes: int = 10,
+    watermark_minutes: int = 15,
+) -> int:
+    """Bring late events into the sessions they belong to, and return how many sessions that adds or changes.
+
+    The stream drops events behind its watermark, and gives others a session beside one already written.  This
+    computes its closed sessions again from all messages since its start, and puts them in place of those that differ.
+    Sessions that were right keep their write time, and rows of other origin are left alone.  The stream must have
+    stopped; it can go on from its checkpoint afterwards.  Takes the stream's own gap and watermark and, for a broker, its
+    first offsets.
+    """
+    if kafka is None:
+        start = first_offsets(spark, topic_path, start, f"{checkpoint.rstrip('/')}_start")
+    events = clean_events(read_topic(spark, topic_path, kafka, start))
+    watermark = events.agg(F.max("event_ts") - F.make_dt_interval(mins=F.lit(watermark_minutes))).first()[0]
+    right = sessionize(events, gap_minutes).where(F.col("session_end") <= F.lit(watermark)).checkpoint()
+    writes = SessionWrites(spark, session_table, checkpoint_label(checkpoint))
+    written = writes.written()
+
+    def same(a: DataFrame, b: DataFrame) -> Column:
+        return reduce(and_, (a[name].eqNullSafe(b[name]) for name in right.columns))
+
+    kept = written.join(right, same(written, right), "left_semi").checkpoint()
+    missing = right.join(kept, same(right, kept), "left_anti").checkpoint()
+    changed, (last, n_written) = missing.count(), written.agg(F.max("batch_id"), F.count("*")).first()
+    if changed or kept.count() < n_written:
+        last = max(writes.merged.up_to, 0 if last is None else last)
+        added = W.stamp_sessions(missing, STREAM_ORIGIN).withColumn("batch_id", F.lit(last).cast("bigint"))
+        writes.rewrite(kept.unionByName(added), last)
+    return changed
+
+
 class BatchReport:
     """What Spark says of each batch of a session stream, kept in a table beside the session table.
 

@@ -70,6 +70,25 @@ def test_session_stream_lateness_and_restart(spark, scratch):
     assert rows_of(report.where("dropped_rows > 0").select("dropped_rows", "watermark")) == [(1, at(45))]
 
 
+def test_late_events_are_brought_into_their_sessions(spark, scratch):
+    topic, table, ckpt = (os.path.join(scratch, name) for name in ("topic", "sessions", "ckpt"))
+    for i, events in enumerate([*TIMELINE, [("zz", 180)]]):
+        write_batch_file(spark, topic, events, 10 * i)
+    live.stream_sessions(spark, table, ckpt, topic_path=topic, max_per_trigger=1)
+    seed = W.read_session_table(spark, table).drop("batch_key").limit(1).withColumn("origin", F.lit("seed")).checkpoint()
+    W.replace_batch(seed, table, W.SEED_BATCH)
+    before = {tuple(row) for row in W.read_session_table(spark, table).drop("batch_key").collect()}
+    assert live.repair_late_sessions(spark, table, ckpt, topic_path=topic) == 1
+    after = {tuple(row) for row in W.read_session_table(spark, table).drop("batch_key").collect()}
+    (wrong,), (right,) = before - after, after - before
+    assert (wrong[:4], right[:4]) == (("en", at(0), at(20), 2), ("en", at(0), at(20), 3))
+    assert live.repair_late_sessions(spark, table, ckpt, topic_path=topic) == 0
+    assert {tuple(row) for row in W.read_session_table(spark, table).drop("batch_key").collect()} == after
+    write_batch_file(spark, topic, [("aa", 400)], 90)
+    live.stream_sessions(spark, table, ckpt, topic_path=topic)
+    assert {row.project for row in W.read_session_table(spark, table).collect()} == {"en", "de", "fr", "zz"}
+
+
 def test_retried_batch_replaces_its_rows(spark, scratch):
     table = os.path.join(scratch, "sessions")
     W.ensure_session_table(spark, table)

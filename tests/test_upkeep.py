@@ -103,3 +103,14 @@ def test_missed_messages_are_loaded_once(spark, scratch):
     assert len(after) == len(before) + 7 and set(before) <= set(after)
     assert upkeep.load_missed_messages(spark, table, topic_path=topic).count() == 0
     assert contents(W.read_raw_table(spark, table)) == after
+
+
+def test_messages_without_a_record_are_kept_apart(spark, scratch):
+    table, topic = os.path.join(scratch, "quarantine"), os.path.join(scratch, "topic")
+    values = {b'{"p":1}': None, None: "empty", b"": "empty", b"{": "malformed", b"\xff": "malformed", b"[1]": "not_object", b'"x"': "not_object"}
+    rows = [(b"k", value, "t", 0, i, T0) for i, value in enumerate(values)]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(topic)
+    for _ in range(2):
+        found = upkeep.quarantine_messages(spark, table, topic_path=topic).collect()
+        assert {(r.offset, r.value, r.reason) for r in found} == {(i, v, why) for i, (v, why) in enumerate(values.items()) if why}
+        assert len(found) == 6
