@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -64,6 +66,34 @@ def test_open_heads_and_empty_drawings():
     assert [html_extract.article_of(html, frozenset()) for html in pages] == ["Story"] * len(pages)
 
 
+def test_sections_named_after_their_subject():
+    """Made-up articles: a section goes only if its whole name says that it is something else."""
+    article = '<article><p>Story</p><section {}>Section</section></article>'
+    for name in ('id="social-history"', 'id="related-work"', 'class="notice-period"', 'class="share-prices"'):
+        assert html_extract.article_of(article.format(name), frozenset()) == "Story Section", name
+    for name in ('class="share-buttons"', 'class="share prices-2024"', 'id="related-posts"', 'class="ad"', 'role="navigation"'):
+        assert html_extract.article_of(article.format(name), frozenset()) == "Story", name
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    """Made-up pages of up to a megabyte whose tags, quotes or elements never end."""
+    n = 50_000
+    pages = {
+        "<a " * n: "<a " * n,
+        "<svg " * n: "<svg " * n,
+        '<a ">" ' * n + "'": '" ' * n + "'",
+        "<div>" * n + "deep" + "</p>" * n: "deep",
+        "<a class=ad>" * n + "<div>" * n + "</a>" * n + "after": "after",
+        "<aside><main>" * n + "</main></aside>" * n + "<p>after": "after",
+        "<article><p>Story</p>" + "<aside>x" * n: "Story",
+    }
+    started = time.monotonic()
+    for html, text in pages.items():
+        assert html_extract.article_of(html, frozenset()) == text.strip(), html[:40]
+        html_extract.paths_of(html)
+    assert time.monotonic() - started < 60  # hours, if time grew with the square
+
+
 def test_repeated_branches_of_a_site_are_removed(spark):
     """No element here says what it is; only repetition over the site tells."""
     html = "<body><div class=x1>Buy one get one</div><div class=x2><p>Story {0} of {0}</p><p>More on {0}</p></div><div class=x3>Write to us</div></body>"
