@@ -47,6 +47,10 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return R.load_audit(_raw(spark, folder))
 
 
+def raw_field_types(spark: SparkSession, folder: str) -> DataFrame:
+    return R.raw_field_types(_raw(spark, folder))
+
+
 def staged_reruns(spark: SparkSession, folder: str) -> DataFrame:
     return R.staged_reruns(_raw(spark, folder))
 

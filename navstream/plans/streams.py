@@ -15,7 +15,7 @@ from navstream.plans import loads, upkeep
 from navstream.sources import warehouse as W
 from navstream.sources.tables import read_table, table_glob, table_path
 from navstream.sources.workspace import new_run_folder
-from navstream.streaming import bridge, counts
+from navstream.streaming import bridge, counts, ranking
 from navstream.streaming import sessions as live
 
 
@@ -50,6 +50,14 @@ def stream_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def live_page_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most viewed pages of each complete hour of the stored topic."""
+    run = new_run_folder(spark, "ranking")
+    table = os.path.join(run, "ranking")
+    ranking.stream_page_ranking(spark, table, os.path.join(run, "checkpoint"), topic_path=table_glob(folder, "topic_messages"))
+    return ranking.read_page_ranking(spark, table)
+
+
 def adopt_session_table(spark: SparkSession, folder: str) -> DataFrame:
     """Take over the stored sessions as if they had been written without an origin."""
     table = os.path.join(new_run_folder(spark, "adopt"), "session_table")
