@@ -25,6 +25,13 @@ UNKNOWN = "unknown"
 CUES = r"(?i)licen[cs]e|copyright|\(c\)\s+\d|©|rights\s+reserved|public\s+domain|creative\s+commons|warrant(y|ies)|redistribut|\bSPDX\b"
 #: Usual notices of each family.
 NOTICES = {
+    "agpl": [
+        "GNU Affero General Public License",
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "Released under the AGPL, version 3 or later.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "all-rights-reserved": ["All rights reserved.", "Copyright (c) the authors. All rights reserved.", "No part of this work may be reproduced without permission. All rights reserved."],
     "apache": [
         "Apache License 2.0",
@@ -39,8 +46,9 @@ NOTICES = {
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Available under the Creative Commons Attribution license."],
+    "cc-by": ["Licensed under CC BY 4.0.", "Licensed under CC BY 3.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Available under the Creative Commons Attribution license."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Shared under CC BY-NC-SA 4.0 for non-commercial use."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "Shared under CC BY-ND 4.0 without changes."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "Text is available under the Creative Commons Attribution-ShareAlike License.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "gpl": [
         "GNU General Public License",
@@ -48,6 +56,19 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Released under the GPL, version 2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0",
+    ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "lgpl": [
+        "GNU Lesser General Public License",
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "Released under the LGPL, version 2.1 or later.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
     ],
     "mit": [
         "MIT License",
@@ -71,10 +92,24 @@ NOTICES = {
         "The public domain of the old town was sold to a builder.",
     ],
 }
+#: Sentences that name a licence ({}) and yet put nothing under it.
+MENTIONS = [
+    "This is not released under the {} License.",
+    "The authors did not license their work under the {} License.",
+    "They did not publish the code under the {} License.",
+    "Our firm does not release software under the {} License.",
+    "It was never available under the {} License.",
+    "We compared the {} License with others before the license was chosen.",
+    "A student at {} asked for a license.",
+    "The license was sold by {} to a firm.",
+]
+MENTIONED = ["Apache", "BSD", "MIT", "GPL", "LGPL", "AGPL", "ISC", "Mozilla Public", "Creative Commons", "GNU General Public"]
 #: Share of a notice's words and word pairs that a paragraph of its family holds at least.
 LEAST_SIMILARITY = 0.5
 #: Share of altered notices that may fall below the probability that a prediction needs.
 MISSED_SHARE = 0.02
+#: Probability that any prediction needs: the family is likelier than all others together.
+LEAST_PROBABILITY = 0.5
 #: Longer lines are not wrapped: each is a paragraph.
 WRAPPED_CHARACTERS = 120
 
@@ -99,7 +134,8 @@ class LicenceModel:
 
     def __init__(self, spark: SparkSession):
         notices = spark.createDataFrame([(f, t) for f, texts in NOTICES.items() for t in texts], "family string, text string")
-        rows = notices.union(_altered(notices, 1)).withColumn("grams", grams_of(F.col("text"))).coalesce(1).cache()
+        mentions = spark.createDataFrame([(UNKNOWN, text.format(name)) for text in MENTIONS for name in MENTIONED], notices.schema)
+        rows = notices.union(_altered(notices, 1)).union(mentions).withColumn("grams", grams_of(F.col("text"))).coalesce(1).cache()
         vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1.0).fit(rows)
         families = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
         learner = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60)
@@ -111,7 +147,7 @@ class LicenceModel:
         self.weights = {gram: [float(x) for x in w] for gram, w in zip(vectors.vocabulary, columns) if w.any()}
         scored = _altered(notices, 2).where(F.length("text") > 0).select("family", self.prediction(F.col("text")).alias("p"))
         right = scored.where((F.col("family") == F.col("p.family")) & (F.col("family") != UNKNOWN))
-        self.least_probability = right.agg(F.percentile("p.probability", F.lit(MISSED_SHARE))).first()[0]
+        self.least_probability = max(LEAST_PROBABILITY, right.agg(F.percentile("p.probability", F.lit(MISSED_SHARE))).first()[0])
 
     def prediction(self, text: Column) -> Column:
         """The likeliest ``family`` of a text and its ``probability``."""
