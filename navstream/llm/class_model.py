@@ -1,23 +1,25 @@
 """Language-model scores of texts from a class-based bigram model.
 
-Words have types: each of the most frequent words is one of its own, other words share the type of their last
-letters.  Exchange clustering assigns the types to classes so that a class predicts the next one best.  The
-probability of a word is that of its class after the class before, times the share of its type in the class,
-times its share in the type.  All three are smoothed, so every text has a score.
-
-Word counts, and the counts of types side by side, cover all texts that the model learns from.  The counts of
-``SHARED_WORDS`` frequent words go to every task; those of all other words stay a table that the rare words of
-the scored texts are joined with.
+Every word that the model learns from has a class of its own choice, and a class predicts the next one.  The probability
+of a word is that of its class after the class before, times its smoothed share in the class, so every text has a score.
+
+Exchange clustering of the most frequent words, and of common last letters for all others, gives the classes to start
+from.  Then each word moves to the class that fits all places where it occurs.  Only words that were never seen keep the
+class of their last letters.
+
+The counts and classes of ``SHARED_WORDS`` frequent words go to every task; those of all other words stay a table that the
+rare words of the texts are joined with.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ SHARED_WORDS = 300_000
 #: Words that a task counts before it passes their counts on.
 COUNTED_WORDS = 600_000
 PAIRS_AT_ONCE = 1 << 21
+#: Tokens whose neighbours a task counts before it passes them on.
+TOKENS_AT_ONCE = 1 << 22
 #: Weight of a class's overall share in its share after another class.
 SMOOTHING = 5.0
 
@@ -44,27 +48,31 @@ def words_of(text: str) -> list[bytes]:
 
 @dataclass
 class ClassModel:
-    """``counts`` has all words; arrays by row are of the shared words, arrays by type or class of those."""
+    """``words`` has all words with their count and class; arrays by row are of the shared ones, the last row of none."""
 
-    counts: DataFrame | None
     n_tokens: int
     n_distinct: int
-    rows: dict[bytes, int]
-    row_type: np.ndarray
-    row_count: np.ndarray
-    endings: dict[bytes, int]
+    other: int = 0  # class of words that the model has not seen, without a common ending
+    endings: dict[bytes, int] = field(default_factory=dict)  # classes of those with one
+    words: DataFrame | None = None
+    rows: dict[bytes, int] = field(default_factory=dict)
+    row_class: np.ndarray | None = None
+    row_count: np.ndarray | None = None
     transition: np.ndarray | None = None  # by class and next class, log10
-    emission: np.ndarray | None = None  # by type, log10; without the word's own count for shared types
-    own_type: np.ndarray | None = None  # by type: whether it is a single word
-    type_class: np.ndarray | None = None
+    emission: np.ndarray | None = None  # by class: log10 share of a word in it that was never seen
 
-    def types_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each word, or -1, and its type."""
+    def share(self, words: dict[str, list]) -> None:
+        """Give every task the count and class of these words."""
+        self.rows = {bytes(word): i for i, word in enumerate(words["word"])}
+        self.row_class, self.row_count = np.array(words["class"] + [0], "i8"), np.array(words["n"] + [0], "i8")
+
+    def classes_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each word, or -1, and its class, for words that aren't shared by their ending."""
         rows = np.fromiter(map(self.rows.get, words, repeat(-1)), "i8", len(words))
-        types = self.row_type[rows]
+        classes = self.row_class[rows]
         rare = np.flatnonzero(rows < 0)
-        types[rare] = [self.endings.get(words[i][-ENDING_BYTES:], 0) for i in rare.tolist()]
-        return rows, types
+        classes[rare] = [self.endings.get(words[i][-ENDING_BYTES:], self.other) for i in rare.tolist()]
+        return rows, classes
 
 
 def _count_words(batches) -> Iterator[dict]:
@@ -132,26 +140,61 @@ def fit_class_model(texts: DataFrame) -> ClassModel:
     texts = texts.select("text")
     counts = map_columns(texts, "word binary, n bigint", _count_words).groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     n_distinct, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    shared = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow().to_pydict()
-    words, n = [bytes(x) for x in shared["word"]], np.array(shared["n"] + [0], "i8")
+    model, table = _first_classes(texts, counts, ClassModel(n_tokens, n_distinct))
+    model.words = _assign_words(texts, model, table).checkpoint()
+    model.share(_most_frequent(model.words))
+    sizes = np.zeros((2, CLASSES))
+    for kind, tokens, distinct in model.words.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        sizes[:, kind] = tokens, distinct
+
+    def count_pairs(batches) -> Iterator[dict]:
+        total = np.zeros(CLASSES**2, "i8")
+        for batch in batches:
+            classes, before, _ = _sequences(batch.column("classes"), batch.column("found"))
+            total += np.bincount(before * CLASSES + classes, minlength=len(total))
+        yield {"pair": np.arange(len(total)), "n": total}
+
+    table = np.zeros(CLASSES**2)
+    pairs = map_columns(_classify(texts, model, "key"), "pair int, n bigint", count_pairs)
+    for pair, n in pairs.groupBy("pair").agg(F.sum("n")).collect():  # classes squared
+        table[pair] = n
+    model.transition = _transition(table.reshape(CLASSES, CLASSES))
+    model.emission = -np.log10(sizes.sum(axis=0) + 1)
+    return model
 
+
+def _most_frequent(words: DataFrame) -> dict[str, list]:
+    """The end and the most frequent words, as columns."""
+    return words.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(SHARED_WORDS).toArrow().to_pydict()
+
+
+def _transition(table: np.ndarray) -> np.ndarray:
+    """Smoothed log10 probability of a class (column) after another (row)."""
+    share = (table.sum(axis=0) + 1) / (table.sum() + len(table))
+    return np.log10((table + SMOOTHING * share) / (table.sum(axis=1, keepdims=True) + SMOOTHING))
+
+
+def _first_classes(texts: DataFrame, counts: DataFrame, model: ClassModel) -> tuple[ClassModel, np.ndarray]:
+    """Classes to start from, and how often one follows another: those of frequent words and of common endings."""
     by_ending = F.substring("word", -ENDING_BYTES, ENDING_BYTES)
     by_ending = F.when(F.length("word") > ENDING_BYTES, by_ending).otherwise(F.col("word"))
     endings = counts.groupBy(by_ending.alias("ending")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending")
-    endings = {bytes(r.ending): i + 1 for i, r in enumerate(endings.limit(ENDING_TYPES).collect())}
-    single = {word: ENDING_TYPES + 1 + i for i, word in enumerate([END] + [x for x in words if x != END][: FREQUENT_TYPES - 1])}
-    row_type = np.array([single.get(x) or endings.get(x[-ENDING_BYTES:], 0) for x in words] + [0], "i8")
-    model = ClassModel(None, n_tokens, n_distinct, {x: i for i, x in enumerate(words)}, row_type, n, endings)
+    model.endings = {bytes(r.ending): i + 1 for i, r in enumerate(endings.limit(ENDING_TYPES).collect())}
+    shared = _most_frequent(counts)
     n_types = ENDING_TYPES + 1 + FREQUENT_TYPES
+    types = [
+        ENDING_TYPES + 1 + i if i < FREQUENT_TYPES else model.endings.get(word[-ENDING_BYTES:], 0)
+        for i, word in enumerate(shared["word"])
+    ]
+    model.share(shared | {"class": types})
     learnt = texts.sparkSession.sparkContext.broadcast(model)
 
     def count_pairs(batches) -> Iterator[dict]:
         total, held, size = np.zeros(n_types**2, "i8"), [], 0
-        end = single[END]
         for batch in batches:
             for text in texts_of(batch):
-                types = np.concatenate([[end], learnt.value.types_of(words_of(text))[1], [end]])
-                held.append(types[:-1] * n_types + types[1:])
+                types = learnt.value.classes_of(words_of(text) + [END])[1]
+                held.append(np.roll(types, 1) * n_types + types)
                 size += len(types)
                 if size >= PAIRS_AT_ONCE:
                     total += np.bincount(np.concatenate(held), minlength=len(total))
@@ -161,77 +204,145 @@ def fit_class_model(texts: DataFrame) -> ClassModel:
         used = np.flatnonzero(total)
         yield {"pair": used, "n": total[used]}
 
-    def count_distinct(batches) -> Iterator[dict]:
-        total = np.zeros(n_types, "i8")
-        for batch in batches:
-            total += np.bincount(learnt.value.types_of(batch.column("word").to_pylist())[1], minlength=n_types)
-        yield {"type": np.arange(n_types), "n": total}
-
     pairs = np.zeros(n_types**2)
     found = map_columns(texts, "pair int, n bigint", count_pairs).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()  # types squared at most
     pairs = pairs.reshape(n_types, n_types)
-    distinct = np.zeros(n_types)
-    for kind, n_words in map_columns(counts, "type int, n bigint", count_distinct).groupBy("type").agg(F.sum("n")).collect():
-        distinct[kind] = n_words
-
     classes = exchange_classes(pairs, CLASSES)
     member = np.eye(CLASSES)[classes]
-    table, type_size = member.T @ pairs @ member, pairs.sum(axis=0)
-    class_size = member.T @ (type_size + 1)
-    share = class_size / class_size.sum()
-    model.transition = np.log10((table + SMOOTHING * share) / (table.sum(axis=1, keepdims=True) + SMOOTHING))
-    model.own_type = np.arange(n_types) > ENDING_TYPES
-    within = np.where(model.own_type, 1, type_size + distinct + 1)
-    model.emission = np.log10((type_size + 1) / class_size[classes] / within)
-    model.type_class, model.counts = classes, counts
-    return model
+    first = ClassModel(model.n_tokens, model.n_distinct, other=int(classes[0]))
+    first.endings = {ending: int(classes[kind]) for ending, kind in model.endings.items()}
+    first.share(shared | {"class": classes[types].tolist() if types else []})
+    return first, member.T @ pairs @ member
 
 
-def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Score every text.
+def _assign_words(texts: DataFrame, model: ClassModel, table: np.ndarray) -> DataFrame:
+    """Move every word to the class that makes it and its neighbours likeliest, by all places where it occurs.
 
-    Takes documents with ``text``.  Returns a struct ``row`` with all columns of the document, ``n_tokens`` (with the end),
-    ``n_known`` (tokens the model has seen), ``base_score`` (log10 probability by smoothed word counts alone) and ``score``
-    (by the class model).  A null text counts as empty and is scored as an end.  Repeated rows are scored one by one.
+    Returns ``word``, ``n`` and ``class``.
     """
-    counts, model.counts = model.counts, None  # a DataFrame can't go to the tasks
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    model.counts = counts
-    found = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key"))
+    learnt = texts.sparkSession.sparkContext.broadcast(model)
+    after = _transition(table)
+    # by neighbouring class, first those after the word and then those before it, and by the word's own class
+    gain = np.concatenate([after.T - np.log10(table.sum(axis=0) + 1), after])
+
+    def count_neighbours(batches) -> Iterator[dict]:
+        ids: dict[bytes, int] = {}
+        held, size = [], 0
+
+        def counted() -> dict:
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            word, near = np.divmod(found, 2 * CLASSES)
+            ends = np.cumsum(np.bincount(word, minlength=len(ids)))
+            near = pa.ListArray.from_arrays(np.append(0, ends).astype("i4"), pa.array(n * 2 * CLASSES + near, pa.int64()))
+            return {"word": list(ids), "near": near}
+
+        for batch in batches:
+            for text in texts_of(batch):
+                words = words_of(text) + [END]
+                classes = learnt.value.classes_of(words)[1]
+                own = np.fromiter((ids.setdefault(word, len(ids)) for word in words), "i8", len(words)) * 2 * CLASSES
+                held += [own + np.roll(classes, -1), own + CLASSES + np.roll(classes, 1)]
+                size += len(words)
+                if len(ids) >= COUNTED_WORDS or size >= TOKENS_AT_ONCE:
+                    yield counted()
+                    ids.clear()
+                    held, size = [], 0
+        if held:
+            yield counted()
+
+    def choose(batches) -> Iterator[dict]:
+        for batch in batches:
+            near = batch.column("near")
+            row = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
+            n, kind = np.divmod(near.flatten().to_numpy(), 2 * CLASSES)
+            total = np.bincount(row * 2 * CLASSES + kind, n, len(near) * 2 * CLASSES).reshape(len(near), -1)
+            yield {"word": batch.column("word"), "n": total[:, :CLASSES].sum(axis=1).astype("i8"), "class": (total @ gain).argmax(axis=1)}
+
+    near = map_columns(texts, "word binary, near array<bigint>", count_neighbours)
+    near = near.groupBy("word").agg(F.flatten(F.collect_list("near")).alias("near"))  # a few numbers for each task at most
+    return map_columns(near, "word binary, n bigint, class int", choose)
+
+
+def _classify(texts: DataFrame, model: ClassModel, *keep: str) -> DataFrame:
+    """The class of each word of every text, by its place.
+
+    Returns the columns ``keep`` of ``row`` (the text's columns) and ``key``, and with them ``n_tokens``, ``n_known`` and
+    ``known_log`` (of shared words), ``classes`` (a byte for each word) and ``found``: place, class and count of the other
+    words that the model has seen.
+    """
+    words, model.words = model.words, None  # a DataFrame can't go to the tasks
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    model.words = words
+    rows = texts.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key"))
     ddl = (
-        f"row {found.schema['row'].dataType.simpleString()}, key bigint, n_tokens bigint, n_known bigint, "
-        "known_log double, score double, rare array<binary>"
+        f"row {rows.schema['row'].dataType.simpleString()}, key bigint, n_tokens bigint, n_known bigint, "
+        "known_log double, classes binary, places array<int>, rare array<binary>"
     )
 
     def task(batches) -> Iterator[dict]:
         model = shared.value
-        seen, log_count = model.row_count > 0, np.log10(model.row_count + 1)
+        log_count = np.log10(model.row_count + 1)
         for batch in batches:
-            out = {name: [] for name in ("n_tokens", "n_known", "known_log", "score", "rare")}
+            out = {name: [] for name in ("n_tokens", "n_known", "known_log", "classes", "places", "rare")}
             for text in batch.column("row").field("text").to_pylist():
                 words = words_of(text or "") + [END]
-                rows, types = model.types_of(words)
-                classes = model.type_class[types]
-                before = np.concatenate([classes[-1:], classes[:-1]])  # a text starts as if after an end
-                logs = log_count[rows]
-                score = model.transition[before, classes].sum() + model.emission[types].sum()
+                rows, classes = model.classes_of(words)
+                places = np.flatnonzero(rows < 0)
                 out["n_tokens"].append(len(words))
-                out["n_known"].append(int(seen[rows].sum()))
-                out["known_log"].append(float(logs.sum()))
-                out["score"].append(float(score + logs[~model.own_type[types]].sum()))
-                out["rare"].append([words[i] for i in np.flatnonzero(rows < 0).tolist()])
+                out["n_known"].append(len(words) - len(places))
+                out["known_log"].append(float(log_count[rows].sum()))
+                out["classes"].append(classes.astype("u1").tobytes())
+                out["places"].append(places)
+                out["rare"].append([words[i] for i in places.tolist()])
             yield {"row": batch.column("row"), "key": batch.column("key")} | out
 
-    scored = map_columns(found, ddl, task).checkpoint()
-    rare = scored.select("key", F.explode("rare").alias("word")).join(counts, "word")
-    rare = rare.groupBy("key").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
-    n_rare, rare_log = F.coalesce("n_rare", F.lit(0)), F.coalesce("rare_log", F.lit(0.0))
+    read = map_columns(rows, ddl, task).select(*keep, "n_tokens", "n_known", "known_log", "classes", "places", "rare").checkpoint()
+    rare = read.select("key", F.explode(F.arrays_zip(F.col("places").alias("place"), F.col("rare").alias("word"))).alias("at"))
+    rare = rare.select("key", "at.place", "at.word").join(words, "word")
+    found = rare.groupBy("key").agg(F.collect_list(F.struct("place", "class", "n")).alias("found"))
+    return read.drop("places", "rare").join(found, "key", "left")
+
+
+def _sequences(classes: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The classes of all words of some texts, those of the words before them, and where each text starts.
+
+    A text starts as if after an end.
+    """
+    texts = classes.to_pylist()
+    sizes = np.array([len(text) for text in texts], "i8")
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    flat = np.frombuffer(b"".join(texts), "u1").astype("i8")
+    seen = found.flatten()
+    text = np.repeat(starts, found.value_lengths().fill_null(0).to_numpy())
+    flat[text + seen.field("place").to_numpy()] = seen.field("class").to_numpy()
+    before = np.roll(flat, 1)
+    before[starts] = flat[ends - 1]
+    return flat, before, starts
+
+
+def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Score every text.
+
+    Takes documents with ``text``.  Returns a struct ``row`` with all columns of the document, ``n_tokens`` (with the end),
+    ``n_known`` (tokens the model has seen), ``base_score`` (log10 probability by smoothed word counts alone) and ``score``
+    (by the class model).  A null text counts as empty and is scored as an end.  Repeated rows are scored one by one.
+    """
+    transition, emission = model.transition, model.emission
+
+    @F.arrow_udf("double")
+    def class_log(classes: pa.Array, found: pa.Array) -> pa.Array:
+        flat, before, starts = _sequences(classes, found)
+        return pa.array(np.add.reduceat(transition[before, flat] + emission[flat], starts))
+
+    rare_log = F.aggregate("found", F.lit(0.0), lambda total, word: total + F.log10(word["n"] + 1))
+    count_log = F.col("known_log") + F.coalesce(rare_log, F.lit(0.0))
     per_token = F.log10(F.lit(float(model.n_tokens + model.n_distinct + 1)))
-    return scored.drop("rare").join(rare, "key", "left").select(
+    return _classify(docs, model, "row", "key").select(
         "row",
         "n_tokens",
-        (F.col("n_known") + n_rare).alias("n_known"),
-        (F.col("known_log") + rare_log - F.col("n_tokens") * per_token).alias("base_score"),
-        (F.col("score") + rare_log).alias("score"),
+        (F.col("n_known") + F.coalesce(F.size("found"), F.lit(0))).alias("n_known"),
+        (count_log - F.col("n_tokens") * per_token).alias("base_score"),
+        (count_log + class_log("classes", "found")).alias("score"),
     )

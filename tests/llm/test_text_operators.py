@@ -129,6 +129,17 @@ def test_scores_of_the_class_model(spark, monkeypatch):
     assert class_model.score_texts(no_documents(spark), class_model.fit_class_model(no_documents(spark))).count() == 0
 
 
+def test_words_with_the_same_ending_have_classes_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "FREQUENT_TYPES", 7)
+    monkeypatch.setattr(class_model, "SHARED_WORDS", 20)  # so that most classes are joined
+    rows = [(f"the {i}able falls",) for i in range(40)] + [(f"they {i}able it",) for i in range(40, 80)]
+    rows += [("the dog falls",), ("they eat it",)] * 20
+    model = class_model.fit_class_model(spark.createDataFrame(rows, "text string"))
+    texts = [("the 7able falls",), ("the 77able falls",), ("they 77able it",), ("they 7able it",)]
+    noun, not_noun, verb, not_verb = (r.score for r in class_model.score_texts(spark.createDataFrame(texts, "text string"), model).collect())
+    assert noun > not_noun + 0.5 and verb > not_verb + 0.5
+
+
 def test_no_exchange_improves_the_classes():
     pairs = np.random.default_rng(2).poisson(np.outer(np.arange(1, 25), np.arange(24, 0, -1)) / 9.0).astype(float)
 
