@@ -82,7 +82,8 @@ def stream_stage_raw(
             stats = stats.select("messages", F.coalesce("staged", F.lit(0)).alias("staged"), "batch_key")
             stats = stats.withColumn("skipped", F.col("messages") - F.col("staged"))
             W.replace_batches(rows, raw_table)
-            W.replace_batches(stats, stats_table)
+            # one partition for all load batches of a micro-batch, which are a row each
+            stats.write.mode("overwrite").parquet(f"{stats_table}/load={label}-{batch_id:012d}")
         finally:
             rows.unpersist()
             numbered.unpersist()

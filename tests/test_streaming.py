@@ -143,6 +143,14 @@ def test_bridge_limits_its_batches(spark, scratch):
     assert max(row[1] for row in by_batch.collect()) == 5 and W.read_raw_table(spark, raw).count() == 34
 
 
+def test_bridge_counts_of_one_run_are_stored_together(spark, scratch):
+    topic, raw = os.path.join(scratch, "topic"), os.path.join(scratch, "raw")
+    write_batch_file(spark, topic, [("en", i / 60) for i in range(23)], 100)
+    bridge.stream_stage_raw(spark, raw, os.path.join(scratch, "ckpt"), topic_path=topic, batch_size=5)
+    stats = spark.read.parquet(bridge.bridge_stats_table(raw))
+    assert stats.count() == 5 and len({os.path.dirname(path) for path in stats.inputFiles()}) == 1
+
+
 def test_running_counts_resume(spark, scratch):
     topic = os.path.join(scratch, "topic")
     table = os.path.join(scratch, "counts")
