@@ -6,8 +6,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import data_dir, duck, rows_of, same_rows
+from navstream.functions import json as J
 from navstream.operators import messages as M
 from navstream.sources.tables import read_table
 
@@ -121,3 +123,11 @@ def test_approx_distinct_pages_within_five_percent(spark, sf001):
     exact = {r[0]: r[1] for r in duck(sf001, M.CLEAN_EVENTS_SQL + " SELECT project, count(DISTINCT page) FROM ev WHERE project IS NOT NULL GROUP BY project")}
     for project, _, est in M.approx_distinct_pages_per_project(events).collect():
         assert abs(est - exact[project]) <= 0.05 * exact[project]
+
+
+def test_number_types_are_told_from_one_look_at_the_type(spark):
+    types = ["BIGINT", "DECIMAL(3,2)", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT", "STRING", "BOOLEAN", "VOID", "OBJECT<a: INT>", "ARRAY<INT>"]
+    is_number = J.is_number_type(F.col("found_type"))
+    assert str(is_number).count("found_type") == 1  # finding out a value's type costs as much as reading it
+    got = spark.createDataFrame([(t,) for t in [*types, None]], "found_type string").select("found_type", is_number).collect()
+    assert dict(map(tuple, got)) == {t: i < 7 for i, t in enumerate(types)} | {None: None}
