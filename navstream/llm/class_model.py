@@ -7,19 +7,22 @@ Exchange clustering of the most frequent words, and of common last letters for a
 from.  Then each word moves to the class that fits all places where it occurs.  Only words that were never seen keep the
 class of their last letters.
 
-The counts and classes of ``SHARED_WORDS`` frequent words go to every task; those of all other words stay a table that the
-rare words of the texts are joined with.
+The counts and classes of about ``SHARED_WORDS`` frequent words go to every task; those of all other words stay a table that
+the rare words of the texts are joined with.  A task settles all places that have no rare word, so only what stands next to a
+rare word is stored and joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,8 @@ COUNTED_WORDS = 600_000
 PAIRS_AT_ONCE = 1 << 21
 #: Tokens whose neighbours a task counts before it passes them on.
 TOKENS_AT_ONCE = 1 << 22
+#: The most occurrences that one number tells of, so that it fits in two bytes together with a neighbour's class.
+NEIGHBOURS_AT_ONCE = (1 << 16) // (2 * CLASSES) - 1
 #: Weight of a class's overall share in its share after another class.
 SMOOTHING = 5.0
 
@@ -46,6 +51,11 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
+def _turned(values: np.ndarray, by: int) -> np.ndarray:
+    """``values`` from place ``by`` on, and then those before it; much faster than numpy's roll for short texts."""
+    return np.concatenate((values[by:], values[:by]))
+
+
 @dataclass
 class ClassModel:
     """``words`` has all words with their count and class; arrays by row are of the shared ones, the last row of none."""
@@ -142,30 +152,24 @@ def fit_class_model(texts: DataFrame) -> ClassModel:
     n_distinct, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     model, table = _first_classes(texts, counts, ClassModel(n_tokens, n_distinct))
     model.words = _assign_words(texts, model, table).checkpoint()
-    model.share(_most_frequent(model.words))
+    model.share(_most_frequent(model.words, n_distinct))
     sizes = np.zeros((2, CLASSES))
     for kind, tokens, distinct in model.words.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
         sizes[:, kind] = tokens, distinct
-
-    def count_pairs(batches) -> Iterator[dict]:
-        total = np.zeros(CLASSES**2, "i8")
-        for batch in batches:
-            classes, before, _ = _sequences(batch.column("classes"), batch.column("found"))
-            total += np.bincount(before * CLASSES + classes, minlength=len(total))
-        yield {"pair": np.arange(len(total)), "n": total}
-
-    table = np.zeros(CLASSES**2)
-    pairs = map_columns(_classify(texts, model, "key"), "pair int, n bigint", count_pairs)
-    for pair, n in pairs.groupBy("pair").agg(F.sum("n")).collect():  # classes squared
-        table[pair] = n
-    model.transition = _transition(table.reshape(CLASSES, CLASSES))
+    model.transition = _transition(_count_class_pairs(texts, model))
     model.emission = -np.log10(sizes.sum(axis=0) + 1)
     return model
 
 
-def _most_frequent(words: DataFrame) -> dict[str, list]:
-    """The end and the most frequent words, as columns."""
-    return words.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(SHARED_WORDS).toArrow().to_pydict()
+def _most_frequent(words: DataFrame, n_distinct: int) -> dict[str, list]:
+    """The end and then the most frequent words, as columns."""
+    is_end = (F.col("word") == F.lit(END)).cast("int")
+    if n_distinct > SHARED_WORDS:
+        rank = F.col("n") + F.pmod(F.xxhash64("word"), F.lit(1 << 20)) / (1 << 20)  # tells equally frequent words apart
+        least = words.agg(F.percentile_approx(rank, 1 - SHARED_WORDS / n_distinct)).first()[0]
+        words = words.where((is_end == 1) | (rank >= least))
+    order = [("is_end", "descending"), ("n", "descending"), ("word", "ascending")]
+    return words.withColumn("is_end", is_end).toArrow().sort_by(order).drop_columns("is_end").to_pydict()
 
 
 def _transition(table: np.ndarray) -> np.ndarray:
@@ -180,7 +184,7 @@ def _first_classes(texts: DataFrame, counts: DataFrame, model: ClassModel) -> tu
     by_ending = F.when(F.length("word") > ENDING_BYTES, by_ending).otherwise(F.col("word"))
     endings = counts.groupBy(by_ending.alias("ending")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending")
     model.endings = {bytes(r.ending): i + 1 for i, r in enumerate(endings.limit(ENDING_TYPES).collect())}
-    shared = _most_frequent(counts)
+    shared = _most_frequent(counts, model.n_distinct)
     n_types = ENDING_TYPES + 1 + FREQUENT_TYPES
     types = [
         ENDING_TYPES + 1 + i if i < FREQUENT_TYPES else model.endings.get(word[-ENDING_BYTES:], 0)
@@ -194,7 +198,7 @@ def _first_classes(texts: DataFrame, counts: DataFrame, model: ClassModel) -> tu
         for batch in batches:
             for text in texts_of(batch):
                 types = learnt.value.classes_of(words_of(text) + [END])[1]
-                held.append(np.roll(types, 1) * n_types + types)
+                held.append(_turned(types, -1) * n_types + types)
                 size += len(types)
                 if size >= PAIRS_AT_ONCE:
                     total += np.bincount(np.concatenate(held), minlength=len(total))
@@ -227,122 +231,183 @@ def _assign_words(texts: DataFrame, model: ClassModel, table: np.ndarray) -> Dat
     gain = np.concatenate([after.T - np.log10(table.sum(axis=0) + 1), after])
 
     def count_neighbours(batches) -> Iterator[dict]:
-        ids: dict[bytes, int] = {}
+        model = learnt.value
+        shared = list(model.rows)
+        ids: dict[bytes, int] = {}  # of the words that aren't shared
         held, size = [], 0
 
         def counted() -> dict:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            word, near = np.divmod(found, 2 * CLASSES)
-            ends = np.cumsum(np.bincount(word, minlength=len(ids)))
-            near = pa.ListArray.from_arrays(np.append(0, ends).astype("i4"), pa.array(n * 2 * CLASSES + near, pa.int64()))
-            return {"word": list(ids), "near": near}
+            smallest = np.min_scalar_type(2 * CLASSES * (len(shared) + len(ids)))  # sorts faster, in less memory
+            near = np.concatenate(held, dtype=smallest, casting="unsafe")
+            held.clear()
+            found, n = np.unique(near, return_counts=True)
+            parts = -(-n // NEIGHBOURS_AT_ONCE)
+            last = np.cumsum(parts) - 1
+            word, near = np.divmod(np.repeat(found, parts), 2 * CLASSES)
+            times = np.full(len(near), NEIGHBOURS_AT_ONCE, "i4")
+            times[last] = n - (parts - 1) * NEIGHBOURS_AT_ONCE
+            near = (times * 2 * CLASSES + near).astype("<u2").tobytes()
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            words = shared + list(ids)
+            ends = [*(2 * starts[1:]).tolist(), len(near)]
+            return {"word": [words[i] for i in word[starts].tolist()], "near": list(map(near.__getitem__, map(slice, (2 * starts).tolist(), ends)))}
 
         for batch in batches:
             for text in texts_of(batch):
                 words = words_of(text) + [END]
-                classes = learnt.value.classes_of(words)[1]
-                own = np.fromiter((ids.setdefault(word, len(ids)) for word in words), "i8", len(words)) * 2 * CLASSES
-                held += [own + np.roll(classes, -1), own + CLASSES + np.roll(classes, 1)]
+                own, classes = model.classes_of(words)
+                rare = np.flatnonzero(own < 0)
+                own[rare] = [ids.setdefault(words[i], len(shared) + len(ids)) for i in rare.tolist()]
+                own *= 2 * CLASSES
+                held += [own + _turned(classes, 1), own + CLASSES + _turned(classes, -1)]
                 size += len(words)
                 if len(ids) >= COUNTED_WORDS or size >= TOKENS_AT_ONCE:
                     yield counted()
                     ids.clear()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield counted()
 
     def choose(batches) -> Iterator[dict]:
         for batch in batches:
             near = batch.column("near")
+            parts = near.flatten()
             row = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
-            n, kind = np.divmod(near.flatten().to_numpy(), 2 * CLASSES)
+            row = np.repeat(row, pc.binary_length(parts).to_numpy() // 2)
+            n, kind = np.divmod(np.frombuffer(b"".join(parts.to_pylist()), "<u2").astype("i8"), 2 * CLASSES)
             total = np.bincount(row * 2 * CLASSES + kind, n, len(near) * 2 * CLASSES).reshape(len(near), -1)
             yield {"word": batch.column("word"), "n": total[:, :CLASSES].sum(axis=1).astype("i8"), "class": (total @ gain).argmax(axis=1)}
 
-    near = map_columns(texts, "word binary, near array<bigint>", count_neighbours)
-    near = near.groupBy("word").agg(F.flatten(F.collect_list("near")).alias("near"))  # a few numbers for each task at most
+    near = map_columns(texts, "word binary, near binary", count_neighbours)
+    near = near.groupBy("word").agg(F.collect_list("near").alias("near"))  # a few for each task at most
     return map_columns(near, "word binary, n bigint, class int", choose)
 
 
-def _classify(texts: DataFrame, model: ClassModel, *keep: str) -> DataFrame:
-    """The class of each word of every text, by its place.
+def _share_without_words(texts: DataFrame, model: ClassModel) -> Broadcast:
+    """The model for the tasks, which can't have its DataFrame."""
+    return texts.sparkSession.sparkContext.broadcast(replace(model, words=None))
 
-    Returns the columns ``keep`` of ``row`` (the text's columns) and ``key``, and with them ``n_tokens``, ``n_known`` and
-    ``known_log`` (of shared words), ``classes`` (a byte for each word) and ``found``: place, class and count of the other
-    words that the model has seen.
-    """
-    words, model.words = model.words, None  # a DataFrame can't go to the tasks
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    model.words = words
-    rows = texts.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key"))
-    ddl = (
-        f"row {rows.schema['row'].dataType.simpleString()}, key bigint, n_tokens bigint, n_known bigint, "
-        "known_log double, classes binary, places array<int>, rare array<binary>"
-    )
 
-    def task(batches) -> Iterator[dict]:
-        model = shared.value
-        log_count = np.log10(model.row_count + 1)
-        for batch in batches:
-            out = {name: [] for name in ("n_tokens", "n_known", "known_log", "classes", "places", "rare")}
-            for text in batch.column("row").field("text").to_pylist():
-                words = words_of(text or "") + [END]
-                rows, classes = model.classes_of(words)
-                places = np.flatnonzero(rows < 0)
-                out["n_tokens"].append(len(words))
-                out["n_known"].append(len(words) - len(places))
-                out["known_log"].append(float(log_count[rows].sum()))
-                out["classes"].append(classes.astype("u1").tobytes())
-                out["places"].append(places)
-                out["rare"].append([words[i] for i in places.tolist()])
-            yield {"row": batch.column("row"), "key": batch.column("key")} | out
+def _read_text(text: str, model: ClassModel, out: dict[str, list]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add the places next to rare words to ``out``, and return the rest.
 
-    read = map_columns(rows, ddl, task).select(*keep, "n_tokens", "n_known", "known_log", "classes", "places", "rare").checkpoint()
+    Returns the row of each word, and for all places where both words are shared the class before and the word's own.  A text
+    starts as if after an end.  ``out`` gets all other places as ``unsettled``, a byte for each of both classes, with the rare
+    words and where they are among these places.
+    """
+    words = words_of(text) + [END]
+    rows, classes = model.classes_of(words)
+    before = _turned(classes, -1)
+    rare = rows < 0
+    unsettled = rare | _turned(rare, -1)
+    at, settled = np.flatnonzero(unsettled), ~unsettled
+    near = np.empty((len(at), 2), "u1")
+    near[:, 0], near[:, 1] = before[at], classes[at]
+    out["unsettled"].append(near.tobytes())
+    out["places"].append(np.flatnonzero(rare[at]))
+    out["rare"].append([words[i] for i in at[rare[at]].tolist()])
+    return rows, before[settled], classes[settled]
+
+
+def _find_rare_words(read: DataFrame, words: DataFrame) -> DataFrame:
+    """Look up the words ``rare`` at ``places`` of each text ``key``.
+
+    Adds, for those that the model has seen, ``found`` (places and classes) and ``found_log`` (sum of log10(count + 1)).
+    """
     rare = read.select("key", F.explode(F.arrays_zip(F.col("places").alias("place"), F.col("rare").alias("word"))).alias("at"))
     rare = rare.select("key", "at.place", "at.word").join(words, "word")
-    found = rare.groupBy("key").agg(F.collect_list(F.struct("place", "class", "n")).alias("found"))
+    place = F.col("place").cast("bigint") * CLASSES + F.col("class")
+    found = rare.groupBy("key").agg(F.collect_list(place).alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("found_log"))
     return read.drop("places", "rare").join(found, "key", "left")
 
 
-def _sequences(classes: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The classes of all words of some texts, those of the words before them, and where each text starts.
+def _settle(unsettled: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of each unsettled place, the class before it and its own, with the classes that were found."""
+    sizes = pc.binary_length(unsettled).to_numpy() // 2
+    starts = np.cumsum(sizes) - sizes
+    classes = np.frombuffer(b"".join(unsettled.to_pylist()), "u1").astype("i8").reshape(-1, 2)
+    text = np.repeat(np.arange(len(found)), found.value_lengths().fill_null(0).to_numpy())
+    place, kind = np.divmod(found.flatten().to_numpy(), CLASSES)
+    classes[starts[text] + place, 1] = kind
+    classes[starts[text] + (place + 1) % sizes[text], 0] = kind  # the place after a rare word is unsettled too
+    return np.repeat(np.arange(len(sizes)), sizes), classes[:, 0], classes[:, 1]
 
-    A text starts as if after an end.
-    """
-    texts = classes.to_pylist()
-    sizes = np.array([len(text) for text in texts], "i8")
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    flat = np.frombuffer(b"".join(texts), "u1").astype("i8")
-    seen = found.flatten()
-    text = np.repeat(starts, found.value_lengths().fill_null(0).to_numpy())
-    flat[text + seen.field("place").to_numpy()] = seen.field("class").to_numpy()
-    before = np.roll(flat, 1)
-    before[starts] = flat[ends - 1]
-    return flat, before, starts
-
-
-def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+
+def _count_class_pairs(texts: DataFrame, model: ClassModel) -> np.ndarray:
+    """How often each class (column) follows another (row)."""
+    shared = _share_without_words(texts, model)
+
+    def read_texts(batches) -> Iterator[dict]:
+        total = np.zeros(CLASSES**2, "i8")
+        for batch in batches:
+            out = {name: [] for name in ("unsettled", "places", "rare")}
+            for text in texts_of(batch):
+                _, before, classes = _read_text(text, shared.value, out)
+                total += np.bincount(before * CLASSES + classes, minlength=len(total))
+            yield {"key": batch.column("key"), "settled": [None] * len(batch)} | out
+        yield {"key": [None], "unsettled": [None], "places": [None], "rare": [None], "settled": [total]}
+
+    def count_pairs(batches) -> Iterator[dict]:
+        total = np.zeros(CLASSES**2, "i8")
+        for batch in batches:
+            _, before, classes = _settle(batch.column("unsettled"), batch.column("found"))
+            total += np.bincount(before * CLASSES + classes, minlength=len(total))
+        yield {"pair": np.arange(len(total)), "n": total}
+
+    keyed = texts.select(F.monotonically_increasing_id().alias("key"), "text")
+    ddl = "key bigint, unsettled binary, places array<int>, rare array<binary>, settled array<bigint>"
+    read = map_columns(keyed, ddl, read_texts).checkpoint()
+    settled = read.where("key is null").select(F.posexplode("settled").alias("pair", "n"))
+    others = _find_rare_words(read.where("key is not null").drop("settled"), model.words)
+    pairs = settled.union(map_columns(others, "pair int, n bigint", count_pairs))
+    table = np.zeros(CLASSES**2)
+    for pair, n in pairs.groupBy("pair").agg(F.sum("n")).collect():  # classes squared
+        table[pair] = n
+    return table.reshape(CLASSES, CLASSES)
+
+
+def score_texts(docs: DataFrame, model: ClassModel, keep: Sequence[str] = ("*",)) -> DataFrame:
     """Score every text.
 
-    Takes documents with ``text``.  Returns a struct ``row`` with all columns of the document, ``n_tokens`` (with the end),
-    ``n_known`` (tokens the model has seen), ``base_score`` (log10 probability by smoothed word counts alone) and ``score``
-    (by the class model).  A null text counts as empty and is scored as an end.  Repeated rows are scored one by one.
+    Takes documents with ``text``.  Returns a struct ``row`` with the columns ``keep`` of the document, ``n_tokens`` (with the
+    end), ``n_known`` (tokens the model has seen), ``base_score`` (log10 probability by smoothed word counts alone) and
+    ``score`` (by the class model).  A null text counts as empty and is scored as an end.  Repeated rows are scored one by
+    one.  What is kept is stored once more on the way, so leave out long columns that aren't needed.
     """
-    transition, emission = model.transition, model.emission
+    shared = _share_without_words(docs, model)
+    rows = docs.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("key"), "text")
+    ddl = (
+        f"row {rows.schema['row'].dataType.simpleString()}, key bigint, n_tokens bigint, n_known bigint, "
+        "count_log double, class_log double, unsettled binary, places array<int>, rare array<binary>"
+    )
+
+    def read_texts(batches) -> Iterator[dict]:
+        model = shared.value
+        log_count = np.log10(model.row_count + 1)
+        for batch in batches:
+            out = {name: [] for name in ("n_tokens", "n_known", "count_log", "class_log", "unsettled", "places", "rare")}
+            for text in texts_of(batch):
+                rows, before, classes = _read_text(text, model, out)
+                out["n_tokens"].append(len(rows))
+                out["n_known"].append(len(rows) - len(out["rare"][-1]))
+                out["count_log"].append(log_count[rows].sum())
+                out["class_log"].append(class_log(model, before, classes).sum())
+            yield {"row": batch.column("row"), "key": batch.column("key")} | out
+
+    def class_log(model: ClassModel, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        return model.transition[before, classes] + model.emission[classes]
 
     @F.arrow_udf("double")
-    def class_log(classes: pa.Array, found: pa.Array) -> pa.Array:
-        flat, before, starts = _sequences(classes, found)
-        return pa.array(np.add.reduceat(transition[before, flat] + emission[flat], starts))
+    def unsettled_log(unsettled: pa.Array, found: pa.Array) -> pa.Array:
+        text, before, classes = _settle(unsettled, found)
+        return pa.array(np.bincount(text, class_log(shared.value, before, classes), len(unsettled)))
 
-    rare_log = F.aggregate("found", F.lit(0.0), lambda total, word: total + F.log10(word["n"] + 1))
-    count_log = F.col("known_log") + F.coalesce(rare_log, F.lit(0.0))
+    count_log = F.col("count_log") + F.coalesce("found_log", F.lit(0.0))
     per_token = F.log10(F.lit(float(model.n_tokens + model.n_distinct + 1)))
-    return _classify(docs, model, "row", "key").select(
+    return _find_rare_words(map_columns(rows, ddl, read_texts).checkpoint(), model.words).select(
         "row",
         "n_tokens",
         (F.col("n_known") + F.coalesce(F.size("found"), F.lit(0))).alias("n_known"),
         (count_log - F.col("n_tokens") * per_token).alias("base_score"),
-        (count_log + class_log("classes", "found")).alias("score"),
+        (count_log + F.col("class_log") + unsettled_log("unsettled", "found")).alias("score"),
     )

@@ -101,7 +101,7 @@ def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
     model = class_model.fit_class_model(docs.where(~held_out))
-    scores = class_model.score_texts(docs.withColumn("held_out", held_out), model)
+    scores = class_model.score_texts(docs.withColumn("held_out", held_out), model, keep=("doc_id", "held_out"))
     tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
     return scores.select("row.doc_id", "row.held_out", "n_tokens", "n_known", tokens, "base_score", "score")
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 import textwrap
 from collections import Counter
 
 import numpy as np
 import pytest
-from made_documents import documents, no_documents, text_of
+from made_documents import WORDS, documents, no_documents, text_of
 from pyspark.sql import functions as F
 from table_checks import data_dir
 from xxhash import xxh64_intdigest
@@ -140,6 +141,23 @@ def test_words_with_the_same_ending_have_classes_of_their_own(spark, monkeypatch
     assert noun > not_noun + 0.5 and verb > not_verb + 0.5
 
 
+def test_scoring_stores_no_texts(spark):
+    draw = np.random.default_rng(3)
+    docs = spark.createDataFrame([(i, " ".join(draw.choice(WORDS, 20_000))) for i in range(6)], "doc_id bigint, text string")
+    model = class_model.fit_class_model(docs)
+    assert {bytes(r.word): r.n for r in model.words.collect()} == Counter(w for r in docs.collect() for w in [*r.text.encode().split(), class_model.END])
+
+    def stored() -> int:
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = stored()
+    scores = class_model.score_texts(docs, model, keep=["doc_id"])
+    assert stored() - before < 20_000  # the texts have half a million characters
+    whole = {r.row.doc_id: r.score for r in class_model.score_texts(docs, model).collect()}
+    assert {r.row.doc_id: r.score for r in scores.collect()} == whole and scores.select("row.*").columns == ["doc_id"]
+
+
 def test_no_exchange_improves_the_classes():
     pairs = np.random.default_rng(2).poisson(np.outer(np.arange(1, 25), np.arange(24, 0, -1)) / 9.0).astype(float)
 
