@@ -13,11 +13,16 @@ from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 #: Every piece ends where the tokenizer always splits: after a word or a visible character and before white space,
 #: between a word and the punctuation after it, or after a lone line break.  U+001C to U+001F are white space to
 #: ``\s`` but not to the tokenizer.
 PIECE = re.compile(r" ?[^\W_]++(?![^ \n.,;:!?])|[.,;:!?]++(?![^ \n])|\n(?=\S)|[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
+#: Words of Latin letters after a space: the tokenizer never splits them before it merges their bytes.
+LATIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: The characters by which a byte-level vocabulary stands for bytes that are no visible Latin-1 characters.
+BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 #: Pieces kept per worker process, twice at most, and the longest that is kept: about 150 MB in all.
 KEPT_PIECES = 400_000
 KEPT_LENGTH = 64
@@ -73,20 +78,31 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # Ġ stands for a space
+        self.merges = Tokenizer(self.tokenizer.model)  # takes text whose bytes are already written as signs
+        self.merges.pre_tokenizer = Split("Ġ", "merged_with_next")
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return self._encoded(self.tokenizer, text)
+
+    def _encoded(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _latin_ids(self, text: str) -> np.ndarray:
+        """The ids of Latin words, without the tokenizer's search for places to split at, which takes as long as the merges."""
+        return self._encoded(self.merges, text.encode().decode("latin-1").translate(BYTE_SIGNS))
 
     def __call__(self, pieces: list[str]) -> list[bytes]:
         """Words with a space before them are encoded many at a time; a token with a space then starts the next word."""
         found: dict[str, bytes] = {}
-        words = [piece for piece in pieces if piece[0] == " " and piece[1:].isalnum()]
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            some = words[at : at + WORDS_AT_ONCE]
-            ids = self.ids("".join(some))
-            starts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
-            ids = ids.tobytes()
-            found.update(zip(some, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)]))))
+        latin = list(filter(LATIN_WORD.fullmatch, pieces))
+        others = [piece for piece in set(pieces).difference(latin) if piece[0] == " " and piece[1:].isalnum()]
+        for encode, words in ((self._latin_ids, latin), (self.ids, others)):
+            for at in range(0, len(words), WORDS_AT_ONCE):
+                some = words[at : at + WORDS_AT_ONCE]
+                ids = encode("".join(some))
+                starts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
+                ids = ids.tobytes()
+                found.update(zip(some, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)]))))
         return [found[piece] if piece in found else self.ids(piece).tobytes() for piece in pieces]
 
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from navstream.llm import packing, prefix_counts, token_files
 from navstream.llm.jobs import tokenizer_file
-from navstream.llm.tokens import token_ids
+from navstream.llm.tokens import PieceEncoder, token_ids
 
 FILE = tokenizer_file()
 TOKENIZER = Tokenizer.from_file(FILE)
@@ -33,6 +33,17 @@ def test_every_prefix_has_its_exact_count():
         assert counts == [len(ids_of(text[:i])) for i in range(1, len(text) + 1)], repr(text)
 
 
+def test_latin_words_skip_the_search_for_splits(monkeypatch):
+    letters = [chr(i) for i in range(0x41, 0x250) if chr(i).isalpha() and chr(i) not in "ªµº"]
+    draw = random.Random(5)
+    words = [f" {letter}" for letter in letters] + [" " + "".join(draw.choices(letters, k=draw.randint(2, 12))) for _ in range(3000)]
+    encoder, searched = PieceEncoder(FILE), []
+    monkeypatch.setattr(encoder, "ids", lambda text: searched.append(text) or np.array(ids_of(text), "<u4"))
+    found = encoder([*words, " слово", "x1"])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [ids_of(word) for word in [*words, " слово", "x1"]]
+    assert searched == [" слово", "x1"]
+
+
 def test_counts_answer_budget_questions(spark):
     docs = documents(spark)
     counts = prefix_counts.count_prefixes(docs, FILE, budget=5, keep_steps=True)
