@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from navstream.llm import packing, prefix_counts, token_files
 from navstream.llm.jobs import tokenizer_file
-from navstream.llm.tokens import PieceEncoder, token_ids
+from navstream.llm.tokens import PieceEncoder, PieceTable, token_ids
 
 FILE = tokenizer_file()
 TOKENIZER = Tokenizer.from_file(FILE)
@@ -44,6 +44,15 @@ def test_latin_words_skip_the_search_for_splits(monkeypatch):
     assert searched == [" слово", "x1"]
 
 
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    table, asked = PieceTable(PieceEncoder(FILE)), []
+    look_up = table._values
+    monkeypatch.setattr(table, "_values", lambda texts: asked.extend(texts) or look_up(texts))
+    texts = ["one two, " * 500 + "end", "", " two, two,", "a  b \n c\n d \x1c e"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in table.whole(texts)] == [ids_of(text) for text in texts]
+    assert len(asked) < 12
+
+
 def test_counts_answer_budget_questions(spark):
     docs = documents(spark)
     counts = prefix_counts.count_prefixes(docs, FILE, budget=5, keep_steps=True)
